@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing run of white space (Java \s: space, tab, CR, LF, FF, VT).
-_EDGE_SPACE = r"^\s+|\s+$"
+# Leading or trailing run of white space; (?U) makes \s cover Unicode white
+# space such as the no-break space, not only ASCII space, tab and line breaks.
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
+_SPACE_RUN = r"(?U)\s+"
 
 
 def col_of(c: str | Column) -> Column:
@@ -45,7 +47,7 @@ def clean_lower(c: str | Column) -> Column:
 
 def collapse_space(c: str | Column) -> Column:
     """Runs of white space become one space, then the ends are stripped."""
-    return strip_space(F.regexp_replace(col_of(c), r"\s+", " "))
+    return strip_space(F.regexp_replace(col_of(c), _SPACE_RUN, " "))
 
 
 def is_blank(c: str | Column) -> Column:

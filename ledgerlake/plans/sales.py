@@ -92,7 +92,7 @@ FROM order_lines WHERE order_date IS NOT NULL GROUP BY 1
 
 # Cleaned category in DuckDB: surrounding white space removed, upper-cased,
 # empty as NULL.
-_SQL_CLEAN_CATEGORY = "NULLIF(upper(regexp_replace(category, '^\\s+|\\s+$', '', 'g')), '')"
+_SQL_CLEAN_CATEGORY = "NULLIF(upper(regexp_replace(category, '^[\\s\\v\\x{85}\\p{Z}]+|[\\s\\v\\x{85}\\p{Z}]+$', '', 'g')), '')"
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
