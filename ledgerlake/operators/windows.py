@@ -238,3 +238,35 @@ def ranks(df: DataFrame, value: str, tiebreak: str, key: str | None = None,
                                   .otherwise(F.col("_rank_off_other"))).otherwise(0)).alias("rank"),
         (F.col("_ldense") + F.when(applies, F.col("_dense_off")).otherwise(0)).alias("dense_rank"))
     return result
+
+
+def with_fills(df: DataFrame, key: str, order_col: str, value: str, bucket: Column,
+               forward: str, backward: str) -> DataFrame:
+    """Add ``forward`` = the latest non-NULL ``value`` at or before the row and
+    ``backward`` = the earliest non-NULL value at or after it, per ``key`` in
+    ``order_col`` order (leading/trailing gaps stay NULL).
+
+    Filled inside ``(key, bucket)`` groups, with the last/first non-NULL value
+    of earlier/later buckets carried over from a per-bucket table.
+    """
+    b = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(key, "_bucket").orderBy(order_col)
+    up_to = w.rowsBetween(Window.unboundedPreceding, 0)
+    from_here = w.rowsBetween(0, Window.unboundedFollowing)
+    local = (b.withColumn("_ff", F.last(value, ignorenulls=True).over(up_to))
+              .withColumn("_bf", F.first(value, ignorenulls=True).over(from_here)))
+    present = F.col(value).isNotNull()
+    edges = b.groupBy(key, "_bucket").agg(
+        F.max_by(F.col(value), F.when(present, F.col(order_col))).alias("_last_nn"),
+        F.min_by(F.col(value), F.when(present, F.col(order_col))).alias("_first_nn"))
+    wb = Window.partitionBy(key).orderBy("_bucket")
+    edges = edges.select(
+        key, "_bucket",
+        F.last("_last_nn", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1))
+         .alias("_carry_ff"),
+        F.first("_first_nn", ignorenulls=True).over(wb.rowsBetween(1, Window.unboundedFollowing))
+         .alias("_carry_bf"))
+    joined = local.join(edges, [key, "_bucket"])
+    return (joined.withColumn(forward, F.coalesce(F.col("_ff"), F.col("_carry_ff")))
+                  .withColumn(backward, F.coalesce(F.col("_bf"), F.col("_carry_bf")))
+                  .drop("_bucket", "_ff", "_bf", "_carry_ff", "_carry_bf"))
