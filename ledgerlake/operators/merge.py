@@ -45,13 +45,15 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str, ts: str = "upda
 def merge_in_load_order(candidates: DataFrame, key: str, load_rank: str, ts: str = "updated_at"
                         ) -> DataFrame:
     """Result of upserting ``candidates`` (at most one per key and load step)
-    one load step after another, in ascending ``load_rank``, into an empty
-    table.  Stored rows can be included as the lowest rank."""
+    one load step after another, in ascending ``load_rank`` (any orderable
+    column, e.g. a file name), into an empty table.  Stored rows can be
+    included with a rank below every load step."""
     payload_cols = [c for c in candidates.columns if c != load_rank]
     payload = F.struct(*[F.col(c) for c in payload_cols])
-    non_null = F.col(ts).isNotNull()
+    latest_first = F.when(F.col(ts).isNotNull(),
+                          F.struct((-F.unix_micros(F.col(ts))).alias("t"), F.col(load_rank).alias("r")))
     agg = candidates.groupBy(key).agg(
         F.min_by(payload, F.col(load_rank)).alias("_first"),
-        F.max_by(payload, F.when(non_null, F.struct(F.col(ts), -F.col(load_rank)))).alias("_latest"))
+        F.min_by(payload, latest_first).alias("_latest"))
     chosen = F.when(F.col(f"_first.{ts}").isNull(), F.col("_first")).otherwise(F.col("_latest"))
     return agg.select(chosen.alias("_row")).select("_row.*")
