@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.text import col_of
 
 # A JSON string literal (kept as is) or a comma followed by white space and a
-# closing bracket (the comma is dropped).
-_STRING_OR_TRAILING_COMMA = r'("(?:[^"\\]|\\.)*")|,\s*([}\]])'
+# closing bracket (the comma is dropped).  The string part is written as an
+# unrolled loop with possessive quantifiers, so very long strings are matched
+# without deep backtracking recursion.
+_STRING_OR_TRAILING_COMMA = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|,\s*+([}\]])'
 
 
 def repair_trailing_commas(c: str | Column) -> Column:
