@@ -1,48 +1,63 @@
-"""A table written by a stream, one version per micro-batch.
-
-Each micro-batch writes the whole new table state to ``version=<batch>`` and
-then appends a row to a commit log.  A micro-batch that is run again after a
-failure (Spark replays the same batch id with the same input) reads the
-version committed before it, rewrites its own version folder and commits
-again, so replays never double-apply a batch.  Readers take the version of
-the highest committed batch.
+"""A keyed table maintained by a stream as a change log (merge on read).
+
+Each micro-batch appends only its own candidate rows (the best version per
+key and file) under ``changes/batch_id=<id>``, overwriting that folder, so a
+replayed micro-batch replaces its own output and the cost of a micro-batch
+grows with the batch, not with the table.  The table is the sequential-upsert
+closed form over the compacted base and all later changes, ordered by load
+rank (the file name).  ``compact`` folds the changes into a new base.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "batch_id long, path string, committed_at timestamp"
+from ledgerlake.operators.merge import merge_in_load_order
 
 
-class StreamTable:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.log = f"{self.root}/commits"
+class ChangeLogTable:
+    def __init__(self, spark: SparkSession, root: str, key: str, rank_col: str = "_load_rank"):
+        self.spark, self.root, self.key, self.rank_col = spark, root.rstrip("/"), key, rank_col
 
-    def _commits(self) -> DataFrame | None:
+    def _read(self, sub: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log)
+            return self.spark.read.parquet(f"{self.root}/{sub}")
         except Exception:
             return None
 
-    def version_before(self, batch_id: int) -> DataFrame | None:
-        """The table as committed by the last batch before ``batch_id``."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        row = commits.filter(F.col("batch_id") < batch_id).agg(F.max_by("path", "batch_id")).first()
-        return self.spark.read.parquet(row[0]) if row and row[0] else None
+    def append(self, candidates: DataFrame, batch_id: int) -> None:
+        """Record one micro-batch's candidates (must carry ``rank_col``)."""
+        candidates.write.mode("overwrite").parquet(f"{self.root}/changes/batch_id={batch_id:012d}")
 
-    def current(self) -> DataFrame | None:
-        return self.version_before(2 ** 62)
+    def _base(self) -> tuple[DataFrame | None, int]:
+        bases = self._read("base")
+        if bases is None:
+            return None, -1
+        last = bases.agg(F.max("through")).first()[0]
+        return bases.filter(F.col("through") == last).drop("through"), int(last)
 
-    def commit(self, df: DataFrame, batch_id: int) -> None:
-        path = os.path.join(self.root, f"version={batch_id:012d}")
-        df.write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(batch_id, path, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA) \
-            .write.mode("append").parquet(self.log)
+    def current(self) -> DataFrame | None:
+        base, through = self._base()
+        changes = self._read("changes")
+        parts = []
+        if base is not None:
+            parts.append(base.withColumn(self.rank_col, F.lit("")))
+        if changes is not None:
+            parts.append(changes.filter(F.col("batch_id") > through).drop("batch_id"))
+        if not parts:
+            return None
+        pool = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return merge_in_load_order(pool, self.key, self.rank_col)
+
+    def compact(self) -> None:
+        """Write the current table as a new base covering every change so far."""
+        changes = self._read("changes")
+        if changes is None:
+            return
+        through = changes.agg(F.max("batch_id")).first()[0]
+        current = self.current()
+        current.withColumn("through", F.lit(through)).write.mode("overwrite") \
+            .parquet(os.path.join(self.root, "base", f"through={through}"))
