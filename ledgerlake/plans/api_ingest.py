@@ -18,5 +18,5 @@ def ingest_order_documents(spark: SparkSession, fetch: Fetch, out_dir: str, page
     raw = read_paged(spark, fetch, "doc_id bigint, received_at string, body string", DOC_FIELDS,
                      page_size=page_size, partitions=partitions, attempts=3, timeout=10.0)
     docs = raw.select("doc_id", F.col("received_at").cast("timestamp").alias("received_at"), "body")
-    docs.write.mode("overwrite").parquet(out_dir)
+    docs.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)

@@ -23,6 +23,6 @@ def typed_customers(docs: DataFrame) -> DataFrame:
 def load_customer_documents(spark: SparkSession, input_dir: str, docs_dir: str, typed_dir: str) -> DataFrame:
     """Store the raw documents (one semi-structured column, outer arrays
     split into rows) and the typed customers table; returns the typed table."""
-    read_json_documents(spark, input_dir).write.mode("overwrite").parquet(docs_dir)
-    typed_customers(spark.read.parquet(docs_dir)).write.mode("overwrite").parquet(typed_dir)
+    read_json_documents(spark, input_dir).write.mode("errorifexists").parquet(docs_dir)
+    typed_customers(spark.read.parquet(docs_dir)).write.mode("errorifexists").parquet(typed_dir)
     return spark.read.parquet(typed_dir)

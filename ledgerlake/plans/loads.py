@@ -56,7 +56,7 @@ def incremental_extract(source: DataFrame, ts: F.Column, hwm: HighWaterMark, bat
     the mark to the largest change time written (an empty batch keeps it)."""
     mark = hwm.read()
     batch = changed_since(source, ts, mark)
-    batch.withColumn("_changed_at", ts).write.mode("overwrite").parquet(batch_dir)
+    batch.withColumn("_changed_at", ts).write.mode("errorifexists").parquet(batch_dir)
     written = source.sparkSession.read.parquet(batch_dir)
     new_mark = written.agg(F.max("_changed_at")).first()[0]
     if new_mark is not None:

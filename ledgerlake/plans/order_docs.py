@@ -42,8 +42,8 @@ def order_doc_flatten(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or workspace(spark, "order_docs")
     parsed = parse_docs(read_table(spark, data_dir, "order_docs", "doc_id", "received_at", "body"))
     parsed.filter(F.col("doc").isNull()).select("doc_id", "received_at", "body") \
-        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    flatten_items(parsed).write.mode("overwrite").parquet(f"{out_dir}/items")
+        .write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    flatten_items(parsed).write.mode("errorifexists").parquet(f"{out_dir}/items")
     return spark.read.parquet(f"{out_dir}/items")
 
 
@@ -146,7 +146,7 @@ def multi_source_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     for name, frame in _guarded_sources(spark, data_dir).items():
         frames[name] = frame
     unified, counts = unify_sources(frames, run_id, dt.datetime.now(dt.timezone.utc))
-    unified.write.mode("overwrite").partitionBy("source").parquet(f"{out_dir}/unified")
+    unified.write.mode("errorifexists").partitionBy("source").parquet(f"{out_dir}/unified")
     return counts.select("source", "rows_in", "rows_out")
 
 

@@ -65,8 +65,8 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def data_quality_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the rule suite and store the rule results table."""
     out_dir = out_dir or workspace(spark, "dq_results")
-    run_rules(_tables(spark, data_dir), RULES).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    run_rules(_tables(spark, data_dir), RULES).write.mode("errorifexists").parquet(f"{out_dir}/results")
+    return spark.read.parquet(f"{out_dir}/results")
 
 
 def dq_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,14 +123,14 @@ def write_report(results: DataFrame, slas: DataFrame, out_dir: str, run_at: dt.d
     totals = results.agg(F.count(F.lit(1)).alias("rules"), F.count_if("passed").alias("rules_passed")) \
         .join(slas.agg(F.count(F.lit(1)).alias("slas"), F.count_if("passed").alias("slas_passed")))
     report = rules_json.join(slas_json).join(totals).withColumn("run_at", F.lit(run_at).cast("timestamp"))
-    report.coalesce(1).write.mode("overwrite").json(f"{out_dir}/report")
+    report.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/report")
     alerts = (results.filter(~F.col("passed")).select(
                   F.lit("rule").alias("kind"), "table_name", F.concat_ws(":", "rule", "column_name").alias("name"),
                   F.col("fails").cast("double").alias("value"))
               .unionByName(slas.filter(~F.col("passed")).select(
                   F.lit("sla").alias("kind"), "table_name", F.col("sla").alias("name"),
                   F.col("actual").alias("value"))))
-    alerts.coalesce(1).write.mode("overwrite").json(f"{out_dir}/alerts")
+    alerts.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/alerts")
 
 
 def dq_sla_report(spark: SparkSession, data_dir: str,

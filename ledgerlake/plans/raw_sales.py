@@ -68,13 +68,13 @@ def route_invalid_sales_rows(spark: SparkSession, data_dir: str, out_dir: str |
     """Split raw sales rows into accepted and rejected with a reason.
 
     One write partitioned by status puts accepted rows in the clean table
-    (``status=accepted``) and rejected rows with reasons in the quarantine
-    (``status=rejected``); the result is read back from there.
+    (``routed/status=accepted``) and rejected rows with reasons in the
+    quarantine (``routed/status=rejected``); the result is read back.
     """
     out_dir = out_dir or workspace(spark, "route_invalid_sales_rows")
     routed = route_rows(_raw(spark, data_dir))
-    routed.write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    back = spark.read.parquet(out_dir)
+    routed.write.mode("errorifexists").partitionBy("status").parquet(f"{out_dir}/routed")
+    back = spark.read.parquet(f"{out_dir}/routed")
     return back.select("source_file", clean_text("order_id").alias("order_id"), "status", "reason")
 
 

@@ -410,13 +410,13 @@ def product_revenue_refresh(spark: SparkSession, data_dir: str,
     lines = read_table(spark, data_dir, "order_lines", "product_id", "order_date", "total_amount")
     is_batch = F.col("order_date") >= F.lit(batch_start)
     product_revenue(lines.filter(~F.coalesce(is_batch, F.lit(False)))) \
-        .write.mode("overwrite").parquet(f"{out_dir}/stored")
+        .write.mode("errorifexists").parquet(f"{out_dir}/stored")
     stored = spark.read.parquet(f"{out_dir}/stored")
     refreshed = refresh_product_revenue(stored, lines.filter(is_batch))
-    refreshed.write.mode("overwrite").parquet(f"{out_dir}/refreshed")
+    refreshed.write.mode("errorifexists").parquet(f"{out_dir}/refreshed")
     current = spark.read.parquet(f"{out_dir}/refreshed")
     (current.orderBy(F.col("revenue").desc_nulls_last(), F.col("product_id").asc())
-            .limit(top_n).write.mode("overwrite").parquet(f"{out_dir}/top_products"))
+            .limit(top_n).write.mode("errorifexists").parquet(f"{out_dir}/top_products"))
     return current.select("product_id", _money(F.col("revenue")).alias("revenue"), "lines")
 
 

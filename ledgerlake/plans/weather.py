@@ -133,10 +133,10 @@ def hourly_weather_load(spark: SparkSession, data_dir: str, run_at: dt.datetime
         pulls = spark.read.schema(WEATHER_SCHEMA).parquet(f"{data_dir}/weather_pulls.parquet")
     with rec.step("transform"):
         bad = pulls.filter(~equal_lengths(F.col("hourly"))).select("pull_id", "station", "fetched_at")
-        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
         out = hourly_readings(pulls, run_at)
     with rec.step("load") as s:
-        out.write.mode("overwrite").option("header", True).csv(f"{out_dir}/readings")
+        out.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/readings")
         back = spark.read.schema(READINGS_SCHEMA).option("header", True).csv(f"{out_dir}/readings")
         s.rows = back.count()
     return back
