@@ -179,3 +179,51 @@ COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS null_count, "
     f"COUNT(*) FILTER (WHERE {c} IS NULL) > 0 AS has_nulls, COUNT(*) AS rows FROM {t}"
     for t, cols in PROFILED_TABLES.items() for c in cols)
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str, tolerance: float = 0.005) -> DataFrame:
+    """Per order, the sales-line total beside completed and refunded payment
+    amounts, with a reconciliation status.
+
+    Payment copies (same txn_id) count once.  status: 'no_sales' when the
+    order has no sales lines, 'unpaid' without a completed payment, else
+    'paid' when completed payments equal the line total within
+    ``tolerance``, 'underpaid' or 'overpaid' otherwise (also when the line
+    total is unknown).  Both sides are reduced to one row per order before
+    the full outer join."""
+    lines = read_table(spark, data_dir, "order_lines", "order_id", "total_amount")
+    per_order = lines.groupBy("order_id").agg(F.sum("total_amount").alias("line_total"),
+                                              F.count(F.lit(1)).alias("lines"))
+    txns = _payments(spark, data_dir).dropDuplicates(["txn_id"])
+    status = F.lower(strip_space("status"))
+    paid = txns.groupBy("order_id").agg(
+        F.sum(F.when(status == "completed", F.col("amount"))).alias("paid"),
+        F.sum(F.when(status == "refunded", F.col("amount"))).alias("refunded"),
+        F.count(F.lit(1)).alias("payments"))
+    j = per_order.join(paid, "order_id", "full")
+    total = F.col("line_total").cast("double")
+    diff = F.col("paid") - total
+    result = (F.when(F.col("lines").isNull(), "no_sales")
+               .when(F.col("paid").isNull(), "unpaid")
+               .when(F.abs(diff) <= tolerance, "paid")
+               .when(diff < 0, "underpaid")
+               .otherwise("overpaid"))
+    return j.select("order_id", total.alias("line_total"), "paid", "refunded",
+                    F.coalesce(F.col("payments"), F.lit(0)).alias("payments"), result.alias("status"))
+
+
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH o AS (SELECT order_id, SUM(total_amount) AS line_total, COUNT(*) AS lines FROM order_lines GROUP BY order_id),
+t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id) AS rn FROM payment_txns) WHERE rn = 1),
+p AS (SELECT order_id,
+             SUM(CASE WHEN lower({sql_text.strip('status')}) = 'completed' THEN amount END) AS paid,
+             SUM(CASE WHEN lower({sql_text.strip('status')}) = 'refunded' THEN amount END) AS refunded,
+             COUNT(*) AS payments
+      FROM t GROUP BY order_id)
+SELECT COALESCE(o.order_id, p.order_id) AS order_id, CAST(o.line_total AS DOUBLE) AS line_total, p.paid, p.refunded,
+       COALESCE(p.payments, 0) AS payments,
+       CASE WHEN o.lines IS NULL THEN 'no_sales' WHEN p.paid IS NULL THEN 'unpaid'
+            WHEN abs(p.paid - CAST(o.line_total AS DOUBLE)) <= 0.005 THEN 'paid'
+            WHEN p.paid - CAST(o.line_total AS DOUBLE) < 0 THEN 'underpaid' ELSE 'overpaid' END AS status
+FROM o FULL OUTER JOIN p ON o.order_id = p.order_id
+"""
