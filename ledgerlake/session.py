@@ -15,12 +15,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job session should carry; used by build_session and documented
-# for cluster deployments.
+# for cluster deployments.  Adaptive execution re-plans at run time: it
+# coalesces small shuffle partitions towards the advisory size, splits skewed
+# join partitions, and turns shuffle joins into broadcasts only when the
+# measured side is below the threshold.  Scan splits of 256 MB keep task
+# counts manageable on large Parquet inputs.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
