@@ -270,3 +270,32 @@ def with_fills(df: DataFrame, key: str, order_col: str, value: str, bucket: Colu
     return (joined.withColumn(forward, F.coalesce(F.col("_ff"), F.col("_carry_ff")))
                   .withColumn(backward, F.coalesce(F.col("_bf"), F.col("_carry_bf")))
                   .drop("_bucket", "_ff", "_bf", "_carry_ff", "_carry_bf"))
+
+
+def row_numbers(df: DataFrame, order: Sequence[Column], out: str = "row_number",
+                slices: int | None = None) -> DataFrame:
+    """Add ``out`` = position of each row under ``order`` over the whole
+    frame (``order`` must break all ties), without a single-task window.
+
+    Rows are range-partitioned into balanced slices and sorted within them;
+    ``monotonically_increasing_id`` then numbers rows inside each slice in
+    sorted order (slice index in the upper bits, position in the lower 33),
+    and a per-slice row count (one row per slice) gives the offsets.  All
+    steps are JVM expressions.
+    """
+    spark = df.sparkSession
+    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (df.repartitionByRange(slices, *order).sortWithinPartitions(*order)
+                 .withColumn("_mid", F.monotonically_increasing_id())
+                 .withColumn("_slice", F.shiftright(F.col("_mid"), 33))
+                 .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_slice"), 33) + 1)
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+    counts = ordered.groupBy("_slice").agg(F.max("_local").alias("n")).orderBy("_slice").collect()
+    offsets, running = [], 0
+    for row in counts:
+        offsets.append((row["_slice"], running))
+        running += row["n"]
+    off = spark.createDataFrame(offsets, "_slice long, _offset long")
+    return (ordered.join(F.broadcast(off), "_slice")
+                   .withColumn(out, F.col("_offset") + F.col("_local"))
+                   .drop("_mid", "_slice", "_local", "_offset"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import clean_upper
+from ledgerlake.operators.windows import row_numbers
 from ledgerlake.session import workspace
 from ledgerlake.tables import read_table
 
@@ -116,18 +117,19 @@ FROM order_lines GROUP BY 1
 def product_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and sales per product_id, numbered by sales then units.
 
-    The numbering runs over one row per product (a bounded table), after the
-    line-level work has been aggregated away.
+    The product count grows with the catalog, so the numbering uses the
+    balanced ``row_numbers`` operator instead of a single-task window.
     """
     lines = read_table(spark, data_dir, "order_lines", "product_id", "quantity", "total_amount")
     agg = (lines.groupBy("product_id")
                 .agg(F.sum("quantity").alias("units"),
                      F.sum("total_amount").alias("sales_exact")))
-    w = Window.orderBy(F.col("sales_exact").desc_nulls_last(), F.col("units").desc_nulls_last(),
-                       F.col("product_id").asc_nulls_last())
-    return agg.select("product_id", F.col("units").cast("bigint").alias("units"),
-                      _money(F.col("sales_exact")).alias("sales"),
-                      F.row_number().over(w).alias("position"))
+    order = [F.col("sales_exact").desc_nulls_last(), F.col("units").desc_nulls_last(),
+             F.col("product_id").asc_nulls_last()]
+    numbered = row_numbers(agg, order, "position")
+    return numbered.select("product_id", F.col("units").cast("bigint").alias("units"),
+                           _money(F.col("sales_exact")).alias("sales"),
+                           F.col("position").cast("int").alias("position"))
 
 
 PRODUCT_SALES_RANKING_SQL = """

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, check_against_sql
-from ledgerlake.operators.windows import ranks, running_sum, with_neighbors
+from ledgerlake.operators.windows import ranks, row_numbers, running_sum, with_neighbors
 from ledgerlake.plans import orders
 
 CASES = [
@@ -63,3 +63,12 @@ def test_running_sum_and_neighbors_equal_plain_window(spark):
     expected = df.select("id", F.lag("v").over(w2).alias("prev_v"), F.lead("v").over(w2).alias("next_v"),
                          F.lag("dt").over(w2).alias("prev_dt"), F.lead("dt").over(w2).alias("next_dt"))
     assert_same_rows(got.select("id", "prev_v", "next_v", "prev_dt", "next_dt"), expected.toPandas())
+
+
+@pytest.mark.parametrize("slices", [1, 5, 16])
+def test_row_numbers_equal_plain_window(spark, slices):
+    df = _frame(spark)
+    order = [F.col("v").desc_nulls_last(), F.col("d").asc(), F.col("id").asc()]
+    got = row_numbers(df.select("id", "v", "d"), order, slices=slices)
+    expected = df.select("id", "v", "d", F.row_number().over(Window.orderBy(*order)).alias("row_number"))
+    assert_same_rows(got, expected.toPandas())
