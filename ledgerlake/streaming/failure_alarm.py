@@ -7,8 +7,11 @@ depend on how events are split into micro-batches.  A 15-minute watermark on
 started_at bounds the state: for a stream in logged_at order, any event the
 watermark would drop is already past the lateness allowance.
 
-Counts are written in update mode: every micro-batch appends the windows it
-changed, and the alarm table is the latest count per window.
+Two outputs: the alarm table is kept in update mode (every micro-batch
+appends the windows it changed; the table is the latest count per window,
+including windows still open when the stream stops), and alarms are emitted
+in append mode, once per window, when the watermark has passed the window,
+which is after its lateness allowance.
 """
 
 from __future__ import annotations
@@ -39,21 +42,30 @@ def run_failure_alarm_stream(spark: SparkSession, events_dir: str, schema: str,
                              out_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Run the alarm over every event file available now; returns the alarm
     table (latest count per step and window)."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = alarm_counts(reader.parquet(events_dir))
+    counts = alarm_counts(_events(spark, events_dir, schema, max_files_per_trigger))
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
               .parquet(f"{out_dir}/updates/batch_id={batch_id:012d}"))
 
     query = (counts.writeStream.outputMode("update").foreachBatch(write_updates)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+             .option("checkpointLocation", f"{checkpoint_dir}/table").trigger(availableNow=True).start())
     query.awaitTermination()
+    emitted = alarm_counts(_events(spark, events_dir, schema, max_files_per_trigger))
+    alarms = (emitted.writeStream.outputMode("append").format("parquet")
+              .option("path", f"{out_dir}/emitted").option("checkpointLocation", f"{checkpoint_dir}/emitted")
+              .trigger(availableNow=True).start())
+    alarms.awaitTermination()
     return latest_alarms(spark, out_dir)
 
 
+def _events(spark: SparkSession, events_dir: str, schema: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(events_dir)
+
+
 def latest_alarms(spark: SparkSession, out_dir: str) -> DataFrame:
     try:
         updates = spark.read.parquet(f"{out_dir}/updates")
