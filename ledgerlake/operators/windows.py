@@ -21,11 +21,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.session import cut_lineage
+
 
 def month_bucket(order_col: str) -> Column:
     return F.trunc(F.col(order_col), "month")
@@ -179,7 +180,9 @@ def ranks(df: DataFrame, value: str, tiebreak: str, key: str | None = None,
         T.StructField("_slice", T.IntegerType()), T.StructField("_seq", T.LongType()),
         T.StructField("_lrn", T.LongType()), T.StructField("_lrank", T.LongType()),
         T.StructField("_ldense", T.LongType())])
-    local = ordered.mapInPandas(_slice_ranker(key, value), schema).persist(StorageLevel.MEMORY_AND_DISK)
+    # Materialised in the shared checkpoint folder: the summary and the final
+    # join read the same slices, and a lost executor does not force a re-sort.
+    local = cut_lineage(ordered.mapInPandas(_slice_ranker(key, value), schema))
 
     kcol = F.col(key) if key else F.lit(0)
     head = F.struct(kcol.alias("k"), F.col(value).alias("v"))
@@ -285,11 +288,10 @@ def row_numbers(df: DataFrame, order: Sequence[Column], out: str = "row_number",
     """
     spark = df.sparkSession
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(slices, *order).sortWithinPartitions(*order)
-                 .withColumn("_mid", F.monotonically_increasing_id())
-                 .withColumn("_slice", F.shiftright(F.col("_mid"), 33))
-                 .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_slice"), 33) + 1)
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+    ordered = cut_lineage(df.repartitionByRange(slices, *order).sortWithinPartitions(*order)
+                            .withColumn("_mid", F.monotonically_increasing_id())
+                            .withColumn("_slice", F.shiftright(F.col("_mid"), 33))
+                            .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_slice"), 33) + 1))
     counts = ordered.groupBy("_slice").agg(F.max("_local").alias("n")).orderBy("_slice").collect()
     offsets, running = [], 0
     for row in counts:
