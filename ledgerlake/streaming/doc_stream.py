@@ -20,6 +20,8 @@ ITEM_SCHEMA = ("doc_id bigint, item_index int, order_id bigint, customer_id bigi
 
 def run_doc_stream(spark: SparkSession, docs_dir: str, checkpoint_dir: str, out_dir: str,
                    max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Parse every document file available now into items and quarantine,
+    one replay-safe folder per micro-batch; returns all items so far."""
     reader = spark.readStream.schema(DOC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
