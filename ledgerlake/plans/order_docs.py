@@ -8,6 +8,7 @@ doc_id instead of failing the job.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from ledgerlake.functions.json_docs import (ORDER_ITEM_FIELDS, field, items_arra
 from ledgerlake.session import workspace
 from ledgerlake.tables import read_table
 
+log = logging.getLogger(__name__)
+
 ITEM_COLUMNS = ("doc_id", "item_index", "order_id", "customer_id", "customer_name", "customer_email",
                 "order_date", "total_amount", "payment_method", "product_name", "quantity", "price")
 
@@ -142,12 +145,16 @@ def multi_source_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     source that fails to load is skipped; the others still load."""
     out_dir = out_dir or workspace(spark, "multi_source")
     run_id = run_id or uuid.uuid4().hex
-    frames = {}
-    for name, frame in _guarded_sources(spark, data_dir).items():
-        frames[name] = frame
+    frames = _guarded_sources(spark, data_dir)
+    for name, frame in frames.items():
+        if not isinstance(frame, DataFrame):
+            log.warning("source %s skipped: %s", name, frame)
     unified, counts = unify_sources(frames, run_id, dt.datetime.now(dt.timezone.utc))
     unified.write.mode("errorifexists").partitionBy("source").parquet(f"{out_dir}/unified")
-    return counts.select("source", "rows_in", "rows_out")
+    per_source = counts.select("source", "rows_in", "rows_out")
+    for row in per_source.collect():
+        log.info("source %s: %d rows in, %d rows out", row.source, row.rows_in, row.rows_out)
+    return per_source
 
 
 def _guarded_sources(spark: SparkSession, data_dir: str) -> dict:
