@@ -47,3 +47,10 @@ def skew_split_join(big: DataFrame, small: DataFrame, key: str, how: str = "left
     hot_part = big.filter(is_hot).join(F.broadcast(small_hot), key, how)
     cold_part = big.filter(~is_hot).join(small.filter(~is_hot), key, how)
     return hot_part.unionByName(cold_part)
+
+
+def rows_per_partition(df: DataFrame) -> DataFrame:
+    """Rows in each partition of ``df`` as it is currently partitioned, to
+    spot partitions that a hot key has made much larger than the others."""
+    return (df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+              .orderBy(F.col("rows").desc()))

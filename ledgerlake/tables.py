@@ -27,3 +27,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) ->
     """Read one table, optionally keeping only ``columns``."""
     df = spark.read.parquet(table_path(base_dir, name))
     return df.select(*columns) if columns else df
+
+
+def register_views(spark: SparkSession, base_dir: str, names=PROJECT_TABLES) -> list[str]:
+    """Register each table present in ``base_dir`` as a temporary view of the
+    same name, so reports can also be written as ``spark.sql`` queries."""
+    registered = []
+    for name in names:
+        path = table_path(base_dir, name)
+        try:
+            spark.read.parquet(path).createOrReplaceTempView(name)
+        except Exception:
+            continue
+        registered.append(name)
+    return registered

@@ -71,3 +71,20 @@ def test_zip_and_json_documents(spark, tmp_path):
     docs = files.read_json_documents(spark, str(tmp_path / "j"))
     ids = sorted(r.i for r in docs.selectExpr("variant_get(doc, '$.id', 'int') AS i").collect())
     assert ids == [1, 2, 3, 4]
+
+
+def test_views_answer_sql(spark, small_dir):
+    from ledgerlake.plans import sales
+    from ledgerlake.tables import register_views
+    assert "order_lines" in register_views(spark, small_dir)
+    via_sql = spark.sql("SELECT order_date, CAST(SUM(total_amount) AS DOUBLE) AS revenue, COUNT(*) AS lines "
+                        "FROM order_lines WHERE order_date IS NOT NULL GROUP BY order_date")
+    assert sorted(via_sql.collect()) == sorted(sales.revenue_daily(spark, small_dir).collect())
+
+
+def test_partition_profile_shows_hot_key(spark, small_dir):
+    from ledgerlake.operators.skew import rows_per_partition
+    lines = spark.read.parquet(f"{small_dir}/order_lines.parquet").repartition(8, "customer_id")
+    prof = rows_per_partition(lines).collect()
+    assert sum(r.rows for r in prof) == lines.count()
+    assert prof[0].rows >= prof[-1].rows
