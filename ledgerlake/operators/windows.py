@@ -25,7 +25,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.session import cut_lineage
+from ledgerlake.session import cut_lineage, ship_package
+
+
+def default_slices(spark) -> int:
+    """Slices for the range-partitioned operators: one per core of the
+    cluster (the default parallelism), falling back to the shuffle setting."""
+    try:
+        return max(1, int(spark.sparkContext.defaultParallelism))
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def month_bucket(order_col: str) -> Column:
@@ -172,7 +181,8 @@ def ranks(df: DataFrame, value: str, tiebreak: str, key: str | None = None,
     count, not by the data; a key or a tied value may span many slices.
     """
     spark = df.sparkSession
-    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ship_package(spark)
+    slices = slices or default_slices(spark)
     vorder = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     order = ([F.col(key).asc_nulls_last()] if key else []) + [vorder, F.col(tiebreak).asc_nulls_last()]
     ordered = df.repartitionByRange(slices, *order).sortWithinPartitions(*order)
@@ -287,7 +297,7 @@ def row_numbers(df: DataFrame, order: Sequence[Column], out: str = "row_number",
     steps are JVM expressions.
     """
     spark = df.sparkSession
-    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = slices or default_slices(spark)
     ordered = cut_lineage(df.repartitionByRange(slices, *order).sortWithinPartitions(*order)
                             .withColumn("_mid", F.monotonically_increasing_id())
                             .withColumn("_slice", F.shiftright(F.col("_mid"), 33))

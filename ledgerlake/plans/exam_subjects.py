@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.session import ship_package
 from ledgerlake.tables import read_table
 
 # Pass mark per subject.
@@ -36,6 +37,7 @@ def letter_grade(marks: pd.Series) -> pd.Series:
 
 def exam_subject_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per student and subject: mark, pass flag and letter grade."""
+    ship_package(spark)
     marks = read_table(spark, data_dir, "exam_marks", "std_id", "student", "maths", "science", "english")
     subject_rows = F.udtf(SubjectRows, returnType="subject: string, mark: int, passed: boolean")
     grade = F.pandas_udf(letter_grade, "string")

@@ -98,3 +98,41 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: dict[int, set] = {}
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable in executor Python workers.
+
+    Steps that run Python inside tasks (pandas UDFs, ``mapInPandas``, table
+    functions, data sources) pickle references to this package's functions;
+    workers started elsewhere than the package's folder could not import
+    them.  The package is zipped once per session into the shared workspace
+    and added with ``addPyFile``.
+    """
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
+    key = id(sc)
+    done = _SHIPPED.setdefault(key, set())
+    if package_dir in done:
+        return
+    name = os.path.basename(package_dir.rstrip("/"))
+    target = os.path.join(workspace(spark, "python"), f"{name}.zip")
+    root = os.path.dirname(package_dir)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            if "__pycache__" in folder:
+                continue
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    done.add(package_dir)

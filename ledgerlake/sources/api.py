@@ -19,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from ledgerlake.session import ship_package
+
 # fetch(page, page_size, timeout) -> list of records (dicts)
 Fetch = Callable[[int, int, float], list]
 
@@ -95,6 +97,7 @@ def read_paged(spark: SparkSession, fetch: Fetch, schema: str, fields: list[str]
                page_size: int = 500, partitions: int = 8, attempts: int = 3,
                timeout: float = 10.0, name: str = "paged_json") -> DataFrame:
     """Read every record of a paged endpoint."""
+    ship_package(spark)
     spark.dataSource.register(paged_source(fetch, schema, fields, name))
     return (spark.read.format(name).option("page_size", page_size).option("partitions", partitions)
             .option("attempts", attempts).option("timeout", timeout).load())
