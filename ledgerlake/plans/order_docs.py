@@ -11,7 +11,7 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.json_docs import (ORDER_ITEM_FIELDS, field, items_array,
@@ -118,24 +118,24 @@ def multi_source_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFra
     return frames
 
 
-def unify_sources(frames: dict, run_id: str, ingested_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+def unify_sources(frames: dict, run_id: str, ingested_at: dt.datetime) -> tuple[DataFrame, dict]:
     """Union the sources by name (missing columns NULL), tag them, remove
     exact repeats within each source and stamp run id and time.
 
-    Returns the unified table and per-source counts (rows in and out).  A
-    source given as an exception instead of a frame is skipped.
+    Returns the unified table and, per source read, an expression counting
+    its rows before de-duplication (for an ``Observation``).  A source given
+    as an exception instead of a frame is skipped.
     """
     usable = {k: v for k, v in frames.items() if isinstance(v, DataFrame)}
     unified = None
     for name, df in usable.items():
         tagged = df.withColumn("source", F.lit(name))
         unified = tagged if unified is None else unified.unionByName(tagged, allowMissingColumns=True)
-    rows_in = unified.groupBy("source").agg(F.count(F.lit(1)).alias("rows_in"))
-    deduped = unified.distinct()
-    rows_out = deduped.groupBy("source").agg(F.count(F.lit(1)).alias("rows_out"))
-    stamped = (deduped.withColumn("run_id", F.lit(run_id))
+    rows_in = {name: F.count_if(F.col("source") == name).alias(name) for name in usable}
+    stamped = (unified.distinct()
+                      .withColumn("run_id", F.lit(run_id))
                       .withColumn("ingested_at", F.lit(ingested_at).cast("timestamp")))
-    return stamped, rows_in.join(rows_out, "source")
+    return stamped, unified, rows_in
 
 
 def multi_source_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -149,9 +149,16 @@ def multi_source_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     for name, frame in frames.items():
         if not isinstance(frame, DataFrame):
             log.warning("source %s skipped: %s", name, frame)
-    unified, counts = unify_sources(frames, run_id, dt.datetime.now(dt.timezone.utc))
-    unified.write.mode("errorifexists").partitionBy("source").parquet(f"{out_dir}/unified")
-    per_source = counts.select("source", "rows_in", "rows_out")
+    stamped, unified, rows_in = unify_sources(frames, run_id, dt.datetime.now(dt.timezone.utc))
+    seen = Observation("rows_in")
+    observed = unified.observe(seen, *rows_in.values())
+    deduped = (observed.distinct().withColumn("run_id", F.lit(run_id))
+               .withColumn("ingested_at", F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")))
+    deduped.write.mode("errorifexists").partitionBy("source").parquet(f"{out_dir}/unified")
+    counts_in = seen.get
+    written = spark.read.parquet(f"{out_dir}/unified").groupBy("source").agg(F.count(F.lit(1)).alias("rows_out"))
+    counts = spark.createDataFrame([(k, int(v)) for k, v in counts_in.items()], "source string, rows_in long")
+    per_source = counts.join(written, "source").select("source", "rows_in", "rows_out")
     for row in per_source.collect():
         log.info("source %s: %d rows in, %d rows out", row.source, row.rows_in, row.rows_out)
     return per_source
