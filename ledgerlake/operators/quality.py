@@ -92,20 +92,24 @@ def _row_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return counts.select(F.inline(F.array(*[_result(r, F.col(f"r{i}")) for i, r in enumerate(rules)])))
 
 
+def _unmatched_rows(df: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` has no match in ``parents`` (NULL never
+    matches), as a one-row count.  Child rows are counted per value first,
+    so a value held by a large share of the rows is one row in the anti join."""
+    per_value = df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_value.join(parents, column, "left_anti").agg(F.sum("_rows"))
+
+
 def _keyed_rule(tables: Mapping[str, DataFrame], r: Rule) -> DataFrame:
     df = tables[r.table]
     if r.rule == "unique":
         fails = df.groupBy(r.column).count().filter(F.col("count") > 1).agg(F.sum("count"))
     elif r.rule == "no_duplicate_rows":
         fails = df.groupBy(*df.columns).count().filter(F.col("count") > 1).agg(F.sum("count"))
-    elif r.rule == "fk":
-        ptable, pcol = r.parent
+    elif r.rule in ("fk", "values"):
+        ptable, pcol = r.parent if r.rule == "fk" else r.allowed_from
         parents = tables[ptable].select(F.col(pcol).alias(r.column)).filter(F.col(r.column).isNotNull()).distinct()
-        fails = df.select(r.column).join(parents, r.column, "left_anti").agg(F.count(F.lit(1)))
-    elif r.rule == "values" and r.allowed_from is not None:
-        vtable, vcol = r.allowed_from
-        allowed = tables[vtable].select(F.col(vcol).alias(r.column)).filter(F.col(r.column).isNotNull()).distinct()
-        fails = df.select(r.column).join(allowed, r.column, "left_anti").agg(F.count(F.lit(1)))
+        fails = _unmatched_rows(df, r.column, parents)
     else:
         raise ValueError(f"unknown rule {r.rule}")
     return fails.select(F.inline(F.array(_result(r, F.coalesce(F.col(fails.columns[0]), F.lit(0))))))
@@ -155,7 +159,7 @@ def key_violations(tables: Mapping[str, DataFrame], constraints: Sequence[tuple]
         else:
             ptable, pcol = con[4], con[5]
             parents = tables[ptable].select(F.col(pcol).alias(column)).filter(F.col(column).isNotNull()).distinct()
-            v = df.filter(F.col(column).isNotNull()).join(parents, column, "left_anti").agg(F.count(F.lit(1)))
+            v = _unmatched_rows(df.filter(F.col(column).isNotNull()), column, parents)
         parts.append(v.select(F.lit(name).alias("constraint_name"), F.lit(kind).alias("kind"),
                               F.coalesce(F.col(v.columns[0]), F.lit(0)).cast("bigint").alias("violations")))
     out = parts[0]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.orders import orders_from_lines
+from ledgerlake.operators.skew import skew_split_join
 from ledgerlake.operators.windows import ranks, running_sum, with_neighbors
 from ledgerlake.tables import read_table
 
@@ -136,14 +137,14 @@ def order_share_of_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order beside its customer's total and mean order value, and its
     share of the total.
 
-    Customer totals are a grouped aggregate joined back on customer_id; a hot
-    customer's rows on the large side are split by adaptive skew-join handling
-    rather than being summed in one window task.
+    Customer totals are a grouped aggregate joined back on customer_id with
+    the skew-split join: a customer holding many orders is joined against a
+    broadcast of its single total row instead of landing in one task.
     """
     orders = _orders(spark, data_dir).filter(F.col("customer_id").isNotNull())
     per_customer = orders.groupBy("customer_id").agg(
         F.sum("order_total").alias("customer_total"), F.avg("order_total").alias("customer_avg"))
-    j = orders.join(per_customer, "customer_id")
+    j = skew_split_join(orders, per_customer, "customer_id", "inner")
     share = F.when(F.col("customer_total") != 0,
                    F.col("order_total").cast("double") / F.col("customer_total").cast("double"))
     return j.select("order_id", "customer_id",
