@@ -33,6 +33,9 @@ RECOMMENDED_CONF = {
 }
 
 
+_LOCAL_FOLDERS: dict[int, str] = {}
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerlake",
                   shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
@@ -69,16 +72,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         master = sc.master if sc is not None else spark.conf.get("spark.master", "")
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        configured = tempfile.mkdtemp(prefix="ledgerlake-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        configured = _own_folder(sc)
     if sc is None:
         return configured
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 
+def _own_folder(sc) -> str:
+    """The temporary folder of a local session that names no shared one.
+
+    ``spark.checkpoint.dir`` cannot be set once a session runs, so the folder is
+    kept with the context instead.
+    """
+    if sc is not None and id(sc) in _LOCAL_FOLDERS:
+        return _LOCAL_FOLDERS[id(sc)]
+    folder = tempfile.mkdtemp(prefix="ledgerlake-ckpt-")
+    _LOCAL_FOLDERS[id(sc)] = folder
+    return folder
+
+
 def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    return "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
 
 
 def workspace(spark: SparkSession, job: str) -> str:
@@ -109,8 +124,8 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     Steps that run Python inside tasks (pandas UDFs, ``mapInPandas``, table
     functions, data sources) pickle references to this package's functions;
     workers started elsewhere than the package's folder could not import
-    them.  The package is zipped once per session into the shared workspace
-    and added with ``addPyFile``.
+    them.  The package is zipped once per session on the driver's own disk, and
+    ``addPyFile`` hands it to the executors.
     """
     import zipfile
 
@@ -124,7 +139,7 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     if package_dir in done:
         return
     name = os.path.basename(package_dir.rstrip("/"))
-    target = os.path.join(workspace(spark, "python"), f"{name}.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix=f"{name}-python-"), f"{name}.zip")
     root = os.path.dirname(package_dir)
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(package_dir):
