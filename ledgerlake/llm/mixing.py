@@ -34,7 +34,7 @@ from ledgerlake.session import cut_lineage
 
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 4096
-ROWS_PER_SLICE = 100_000
+ROWS_PER_SLICE = 20_000
 # A prime above any number of blocks, so multiplying by it permutes 0..n-1.
 STRIDE = 2 ** 62 - 57
 

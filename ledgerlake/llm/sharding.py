@@ -26,7 +26,7 @@ from ledgerlake.session import cut_lineage
 
 SHARDS = 16
 POINTS = 64
-ROWS_PER_SLICE = 100_000
+ROWS_PER_SLICE = 20_000
 
 
 def ring(spark: SparkSession, shards: int, points: int) -> list[tuple[int, int]]:
