@@ -28,6 +28,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -115,6 +116,12 @@ class WordEncoder:
             return b"".join([self.runs[r] for r in runs])
 
 
+@lru_cache(maxsize=1)
+def encoder_for(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so words stay known."""
+    return WordEncoder(path)
+
+
 def pack_frame(docs: list[tuple[int | None, bytes]]) -> bytes:
     ids = np.array([0 if i is None else i for i, _ in docs], "<i8")
     flags = np.array([i is None for i, _ in docs], "u1")
@@ -193,7 +200,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END
     end = struct.pack("<I", end_id)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, out = WordEncoder(tokenizer), None
+        encoder, out = encoder_for(tokenizer), None
         n_docs = n_tokens = 0
         first = last = None
         path = f"{folder}/{uuid.uuid4().hex}.ids"
