@@ -8,9 +8,10 @@
    chance of ``RECALL``; longer common prefixes are shorter ones as well.
 3. *Verification.*  In each node one class leads, and the others are compared with
    it on their whole sets of shingles.  Links found join classes to groups.  Nodes
-   that still hold several groups get another leader in the next turn; after
-   ``TURNS`` turns, all pairs between the groups that are left in a node are
-   compared, so no link between groups is lost.
+   that still hold several groups get another leader in the next turn.  After
+   ``TURNS`` turns, members of different groups in a node are compared with each
+   other if they meet in ``MEETINGS`` tries; this only concerns nodes where many
+   similar texts crowd, as in smaller ones every member has led or met the leader.
 
 Comparisons within a group grow with its size, not with its square.  Pairs of one
 group are not all listed: ``n_links`` counts a document's copies and the verified
@@ -41,6 +42,9 @@ TREES = 20
 MAX_DEPTH = 8
 RECALL = 0.999
 TURNS = 3
+# Texts at the threshold meet in 6.5 of 20 tries on average, and in 3 or more with a
+# chance of 0.98; less similar ones seldom do.
+MEETINGS = 3
 
 
 def prefix_length(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
@@ -152,7 +156,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             other = open_nodes.select("tree", "key", F.col("class").alias("b"), F.col("label").alias("_label"))
             met = (open_nodes.join(other, ["tree", "key"]).where("label < _label")
                              .select(F.col("class").alias("a"), "b"))
-        pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = (met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                    .agg(F.count(F.lit(1)).alias("_nodes"))
+                    .where(F.col("_nodes") >= (1 if turn < TURNS else MEETINGS)).drop("_nodes"))
         found = cut_lineage(verified(pairs, sets, threshold))
         links = found if links is None else links.unionByName(found)
         if found.limit(1).count():
