@@ -38,9 +38,9 @@ from ledgerlake.llm.common import documents, in_python
 from ledgerlake.session import cut_lineage, ship_package
 
 LENGTH = 50
-PIECE = 12
-BATCH_BYTES = 4_000_000
-BUCKET_BYTES = 4_000_000
+PIECE = 10
+BATCH_BYTES = 1_500_000
+BUCKET_BYTES = 1_000_000
 BASE = 0x9E3779B97F4A7C15
 PLACES = "doc_id long, text_hash long, start long, end long"
 
