@@ -103,7 +103,7 @@ def draw_counts(spark: SparkSession, sources: DataFrame, total: int, seed: int,
     strata out of ``total``.
     """
     drawn = (spark.range(total).withColumnRenamed("id", "position")
-                  .withColumn("u", permuted(F.col("position"), F.lit(total), F.xxhash64(F.lit(seed))))
+                  .withColumn("u", permuted(F.col("position"), F.lit(max(1, total)), F.xxhash64(F.lit(seed))))
                   .withColumn("cell", F.floor(F.col("u") / shard_blocks)))
     last = F.col("stratum") + F.col("n_slots") - 1
     cells = (sources.where("n_slots > 0")
