@@ -123,7 +123,9 @@ def write_snapshot(df: DataFrame, root: str, run_id: str) -> DataFrame:
     (df.withColumn("run_id", F.lit(run_id))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("run_id").parquet(root))
-    return df.sparkSession.read.parquet(root).filter(F.col("run_id") == run_id)
+    # With the schema given, an id of digits stays text.
+    schema = df.withColumn("run_id", F.lit(run_id)).schema
+    return df.sparkSession.read.schema(schema).parquet(root).filter(F.col("run_id") == run_id)
 
 
 def run_stamped_snapshot(spark: SparkSession, data_dir: str, run_id: str | None = None,

@@ -106,16 +106,17 @@ def _as_text(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
 
-def multi_source_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The three sources as text frames: sales files, API documents (headers
-    without items) and database payments."""
-    frames = {}
-    frames["file"] = _as_text(read_table(spark, data_dir, "raw_sales_text"))
+def _api_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """API documents: headers without items."""
     parsed = parse_docs(read_table(spark, data_dir, "order_docs", "doc_id", "received_at", "body"))
-    frames["api"] = _as_text(parsed.filter(F.col("doc").isNotNull())
-                                   .select(*order_header_columns(F.col("doc"))))
-    frames["database"] = _as_text(read_table(spark, data_dir, "payment_txns"))
-    return frames
+    return _as_text(parsed.filter(F.col("doc").isNotNull()).select(*order_header_columns(F.col("doc"))))
+
+
+SOURCES = {
+    "file": lambda spark, data_dir: _as_text(read_table(spark, data_dir, "raw_sales_text")),
+    "api": _api_source,
+    "database": lambda spark, data_dir: _as_text(read_table(spark, data_dir, "payment_txns")),
+}
 
 
 def unify_sources(frames: dict, run_id: str, ingested_at: dt.datetime) -> tuple[DataFrame, dict]:
@@ -158,7 +159,8 @@ def multi_source_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     counts_in = seen.get
     written = spark.read.parquet(f"{out_dir}/unified").groupBy("source").agg(F.count(F.lit(1)).alias("rows_out"))
     counts = spark.createDataFrame([(k, int(v)) for k, v in counts_in.items()], "source string, rows_in long")
-    per_source = counts.join(written, "source").select("source", "rows_in", "rows_out")
+    per_source = counts.join(written, "source", "left").select(
+        "source", "rows_in", F.coalesce("rows_out", F.lit(0).cast("long")).alias("rows_out"))
     for row in per_source.collect():
         log.info("source %s: %d rows in, %d rows out", row.source, row.rows_in, row.rows_out)
     return per_source
@@ -166,14 +168,9 @@ def multi_source_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _guarded_sources(spark: SparkSession, data_dir: str) -> dict:
     out = {}
-    try:
-        frames = multi_source_frames(spark, data_dir)
-    except Exception as exc:
-        return {"file": exc, "api": exc, "database": exc}
-    for name, df in frames.items():
+    for name, read in SOURCES.items():
         try:
-            df.schema  # resolves the plan: a missing or unreadable source fails here
-            out[name] = df
+            out[name] = read(spark, data_dir)  # a missing or unreadable source fails here
         except Exception as exc:
             out[name] = exc
     return out

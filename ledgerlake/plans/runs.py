@@ -42,7 +42,7 @@ class StepRecorder:
         try:
             yield handle
         except Exception as exc:
-            self._append(name, "failure", started, handle.rows, type(exc).__name__, str(exc)[:500])
+            self._append(name, "failure", started, handle.rows, type(exc).__name__, str(exc))
             raise
         self._append(name, "success", started, handle.rows, None, None)
 

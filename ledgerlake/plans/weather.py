@@ -60,7 +60,8 @@ def equal_lengths(hourly: Column) -> Column:
     cond = F.lit(True)
     for a in HOURLY_ARRAYS[1:]:
         cond = cond & (F.size(hourly[a]) == size)
-    return cond
+    # A NULL array has no length and so equals none.
+    return F.coalesce(cond & hourly["time"].isNotNull(), F.lit(False))
 
 
 def readings(pulls: DataFrame) -> DataFrame:

@@ -54,11 +54,11 @@ def weather_payload_features(spark: SparkSession, data_dir: str, block: int = 6)
     pulls = read_table(spark, data_dir, "weather_pulls", "pull_id", "hourly")
     t = F.col("hourly.temperature_2m")
     n = F.size(t)
-    positions = F.sequence(F.lit(0), n - 1)
-    with_reading = F.filter(positions, lambda i: t[i].isNotNull())
+    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    with_reading = F.filter(positions, lambda i: F.get(t, i).isNotNull())
     wind = F.col("hourly.wind_speed_10m")
     wind_vals = F.filter(wind, lambda x: x.isNotNull())
-    wind_mean = F.aggregate(wind_vals, F.lit(0.0), lambda a, x: a + x) / F.size(wind_vals)
+    wind_mean = F.try_divide(F.aggregate(wind_vals, F.lit(0.0), lambda a, x: a + x), F.size(wind_vals))
     blocks = F.transform(F.sequence(F.lit(0), F.ceil(n / F.lit(block)).cast("int") - 1),
                          lambda b: F.slice(t, b * block + 1, block))
     return pulls.select(

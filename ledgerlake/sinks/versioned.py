@@ -30,10 +30,9 @@ def publish(df: DataFrame, table_root: str, table_name: str, partition_by: list[
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
     if _table_exists(spark, table_name):
-        spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{version}'")
-        spark.sql(f"REFRESH TABLE {table_name}")
-    else:
-        spark.catalog.createTable(table_name, path=version, source="parquet")
+        # The table is external: only its catalog entry goes, with the old columns.
+        spark.sql(f"DROP TABLE {table_name}")
+    spark.catalog.createTable(table_name, path=version, source="parquet")
     return spark.table(table_name)
 
 

@@ -30,7 +30,7 @@ def counted_failures(events: DataFrame, lateness_minutes: int = 10) -> DataFrame
 
 
 def alarm_counts(events: DataFrame, lateness_minutes: int = 10, watermark: str = "15 minutes") -> DataFrame:
-    failed = counted_failures(events, lateness_minutes).withWatermark("started_at", watermark)
+    failed = counted_failures(events.withWatermark("started_at", watermark), lateness_minutes)
     once = failed.dropDuplicates(["run_id", "step", "started_at"])
     w = F.window("started_at", f"{WINDOW_SECONDS} seconds")
     return (once.groupBy("step", w.alias("w")).agg(F.count(F.lit(1)).alias("failures"))
