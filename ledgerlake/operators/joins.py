@@ -1,4 +1,4 @@
-"""Join helpers: checked broadcasts, key validation and join-size counts."""
+"""Join helpers: key validation and join-size counts."""
 
 from __future__ import annotations
 
@@ -12,12 +12,6 @@ class KeyNotUniqueError(ValueError):
     """The side that must be unique per key holds a key more than once."""
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most
-    ``max_rows`` rows; beyond that Spark keeps its own (shuffle) strategy."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def require_unique(df: DataFrame, keys: Sequence[str], what: str = "right side") -> None:
     """Fail unless every key value occurs at most once in ``df`` (NULL keys
     never match in a join and are not checked)."""

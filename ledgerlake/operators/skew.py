@@ -1,53 +1,10 @@
-"""Joins that stay balanced when a few keys hold much of the large side.
-
-A shuffle join sends every row of a key to one task, so a key with a third
-of the rows makes one task do a third of the work.  ``skew_split_join`` finds
-such keys from a sample and joins their rows separately against a broadcast
-of just those keys' rows on the small side; all other rows take the normal
-shuffle join.  Detection only decides which branch a key takes, so the result
-is exact whatever the sample shows.
-"""
+"""Look for partitions that a hot key has made much larger than the others."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key counts as hot when it holds at least this share of the sampled rows;
-# at most 1 / HOT_SHARE keys can qualify, which bounds the broadcast.
-HOT_SHARE = 0.01
-
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, fraction: float = 0.02,
-             seed: int = 17) -> list:
-    """Non-NULL keys holding at least ``share`` of a ``fraction`` sample."""
-    sample = df.select(key).sample(fraction=fraction, seed=seed)
-    n = sample.count()
-    if n == 0:
-        return []
-    rows = (sample.filter(F.col(key).isNotNull()).groupBy(key).count()
-                  .filter(F.col("count") >= F.lit(max(1.0, share * n))).collect())
-    return [r[key] for r in rows]
-
-
-def skew_split_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
-                    hot: list | None = None, max_hot_rows: int = 100_000) -> DataFrame:
-    """``big.join(small, key, how)`` for ``how`` in inner/left, with hot keys
-    of ``big`` joined against a broadcast of their (bounded) rows of
-    ``small``."""
-    if how not in ("inner", "left"):
-        raise ValueError("skew_split_join supports inner and left joins")
-    hot = hot_keys(big, key) if hot is None else hot
-    if not hot:
-        return big.join(small, key, how)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    small_hot = small.filter(is_hot)
-    if small_hot.limit(max_hot_rows + 1).count() > max_hot_rows:
-        return big.join(small, key, how)
-    hot_part = big.filter(is_hot).join(F.broadcast(small_hot), key, how)
-    cold_part = big.filter(~is_hot).join(small.filter(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
-
 
 def rows_per_partition(df: DataFrame) -> DataFrame:
     """Rows in each partition of ``df`` as it is currently partitioned, to

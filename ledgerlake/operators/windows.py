@@ -3,254 +3,113 @@
 A window ``partitionBy(key)`` puts all rows of a key in one task.  With one
 customer holding a large share of all orders that task dominates the job, and
 an un-partitioned window (a global rank) runs the whole table in one task.
-The operators here split the work and stitch the pieces back exactly:
-
-* date-ordered prefix windows (running totals, previous/next row) are
-  computed inside ``(key, bucket)`` sub-groups, where the bucket is a coarse,
-  order-preserving function of the ordering column (the month by default);
-  a small per-bucket table carries totals and edge rows between buckets;
-* value-ordered ranks (row_number, rank, dense_rank), globally or per key,
-  range-partition the rows on (key, value, tie-breaker) so each task ranks a
-  contiguous slice, then add per-slice offsets from a summary with one row per
-  slice.
+The operators here put the rows in order over range slices, which may split a
+key or a day, work within the slices and carry what the next slice needs in a
+table with one row per slice (and key).  Spark picks the number of slices by the
+size of the data.  Running totals need no slices: they add up one row per key and
+date.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ledgerlake.session import cut_lineage, ship_package
 
+from ledgerlake.session import cut_lineage
 
-def default_slices(spark) -> int:
-    """Slices for the range-partitioned operators: one per core of the
-    cluster (the default parallelism), falling back to the shuffle setting."""
-    try:
-        return max(1, int(spark.sparkContext.defaultParallelism))
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
+def in_slices(df: DataFrame, order: Sequence[Column], slices: int | None = None) -> DataFrame:
+    """``df`` in ``order`` over range slices: adds ``_slice`` and ``_place``, the
+    position in the slice from 1.  Written once, so that all readers see the same
+    slices."""
+    ranged = df.repartitionByRange(slices, *order) if slices else df.repartitionByRange(*order)
+    # The id has the slice in its upper bits and the position in the lower 33.
+    placed = ranged.sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    return cut_lineage(placed.withColumn("_slice", F.shiftright("_id", 33))
+                             .withColumn("_place", F.col("_id") - F.shiftleft("_slice", 33) + 1).drop("_id"))
 
-def month_bucket(order_col: str) -> Column:
-    return F.trunc(F.col(order_col), "month")
 
+def row_numbers(df: DataFrame, order: Sequence[Column], out: str = "row_number",
+                slices: int | None = None) -> DataFrame:
+    """Add ``out`` = position of each row under ``order`` over the whole frame
+    (``order`` must break all ties), without a single-task window over the rows."""
+    placed = in_slices(df, order, slices)
+    # One number per slice, however many rows there are.
+    sizes = placed.groupBy("_slice").agg(F.max("_place").alias("size")).orderBy("_slice").collect()
+    starts = accumulate((r["size"] for r in sizes), initial=0)
+    before = df.sparkSession.createDataFrame([(r["_slice"], n) for r, n in zip(sizes, starts)],
+                                             "_slice long, _before long")
+    return (placed.join(F.broadcast(before), "_slice").withColumn(out, F.col("_before") + F.col("_place"))
+                  .drop("_slice", "_place", "_before"))
 
-def running_sum(df: DataFrame, key: str, order_col: str, value: str, out: str,
-                bucket: Column | None = None) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over the key's rows with ``order_col`` at
-    or before this row's (RANGE frame: ties share the value).  NULL values are
-    ignored; NULL when every value so far is NULL.
 
-    ``bucket`` must be a non-decreasing function of ``order_col`` (ties never
-    straddle buckets); the month is the default.
-    """
-    bucket = month_bucket(order_col) if bucket is None else bucket
-    b = df.withColumn("_bucket", bucket)
-    w = Window.partitionBy(key, "_bucket").orderBy(order_col)
-    local = b.withColumn("_local", F.sum(value).over(w))
-    totals = b.groupBy(key, "_bucket").agg(F.sum(value).alias("_bucket_total"))
-    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, "_bucket", F.sum("_bucket_total").over(before).alias("_carried"))
-    joined = local.join(offsets, [key, "_bucket"])
-    total = F.when(F.col("_local").isNull() & F.col("_carried").isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carried"), F.lit(0)))
-    return joined.withColumn(out, total).drop("_bucket", "_local", "_carried")
+def _join_same(left: DataFrame, right: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Inner join on ``names``, with NULL equal to NULL."""
+    renamed = right.withColumnsRenamed({n: f"_same_{n}" for n in names})
+    same = reduce(Column.__and__, [F.col(n).eqNullSafe(F.col(f"_same_{n}")) for n in names])
+    return left.join(renamed, same).drop(*[f"_same_{n}" for n in names])
 
 
-def with_neighbors(df: DataFrame, key: str, order_cols: Sequence[str], values: Sequence[str],
-                   bucket: Column | None = None) -> DataFrame:
-    """Add ``prev_<v>`` and ``next_<v>`` for each of ``values``: the value on
-    the key's previous and next row in ``order_cols`` order (NULL at the ends).
+def ranks(df: DataFrame, value: str, tiebreak: str, key: str | None = None,
+          descending: bool = True, slices: int | None = None) -> DataFrame:
+    """Add ``row_number``, ``rank`` and ``dense_rank`` by ``value`` (NULLs
+    last), per ``key`` or over the whole frame; ``row_number`` breaks ties by
+    ``tiebreak`` ascending.
 
-    ``order_cols`` must order the rows of a key totally; ``bucket`` must be a
-    non-decreasing function of the first ordering column.
+    All rows are numbered in one order by key, value and tie-breaker, and all
+    distinct values likewise; ranks are distances from where the key starts.
     """
-    bucket = month_bucket(order_cols[0]) if bucket is None else bucket
-    b = df.withColumn("_bucket", bucket)
-    w = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
-    whole = Window.partitionBy(key, "_bucket")
-    local = (b.withColumn("_pos", F.row_number().over(w))
-              .withColumn("_size", F.count(F.lit(1)).over(whole)))
-    for v in values:
-        local = (local.withColumn(f"_lag_{v}", F.lag(v).over(w))
-                      .withColumn(f"_lead_{v}", F.lead(v).over(w)))
-    order_key = F.struct(*[F.col(c) for c in order_cols])
-    payload = F.struct(*[F.col(v) for v in values])
-    edges = b.groupBy(key, "_bucket").agg(F.max_by(payload, order_key).alias("_last"),
-                                          F.min_by(payload, order_key).alias("_first"))
-    wb = Window.partitionBy(key).orderBy("_bucket")
-    edges = edges.select(key, "_bucket", F.lag("_last").over(wb).alias("_prev_edge"),
-                         F.lead("_first").over(wb).alias("_next_edge"))
-    joined = local.join(edges, [key, "_bucket"])
-    for v in values:
-        joined = (joined
-                  .withColumn(f"prev_{v}", F.when(F.col("_pos") == 1, F.col("_prev_edge")[v])
-                                            .otherwise(F.col(f"_lag_{v}")))
-                  .withColumn(f"next_{v}", F.when(F.col("_pos") == F.col("_size"),
-                                                  F.col("_next_edge")[v])
-                                            .otherwise(F.col(f"_lead_{v}"))))
-    drop = ["_bucket", "_pos", "_size", "_prev_edge", "_next_edge"]
-    drop += [f"_lag_{v}" for v in values] + [f"_lead_{v}" for v in values]
-    return joined.drop(*drop)
-
-
-# ---------------------------------------------------------------------------
-# Ranks over range-partitioned slices.
-
-def _changed(cur: pd.Series, prev: pd.Series) -> np.ndarray:
-    """Element-wise 'differs', with NULL equal to NULL."""
-    both_null = (cur.isna() & prev.isna()).to_numpy()
-    differ = (cur != prev).to_numpy(dtype=bool, na_value=True)
-    return differ & ~both_null
-
-
-def _slice_ranker(key: str | None, value: str):
-    """Local ranks inside one sorted slice, carried across Arrow batches."""
-
-    def run(batches):
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        seq = 0
-        carry = None  # (key, value, rn, rank, dense) of the previous row
-        for pdf in batches:
-            m = len(pdf)
-            if m == 0:
-                continue
-            idx = np.arange(m)
-            keys = pdf[key] if key else pd.Series(np.zeros(m))
-            vals = pdf[value]
-            prev_keys = keys.shift(1)
-            prev_vals = vals.shift(1)
-            if carry is not None:
-                prev_keys.iloc[0] = carry[0]
-                prev_vals.iloc[0] = carry[1]
-            key_change = _changed(keys, prev_keys)
-            if carry is None:
-                key_change[0] = True
-            val_change = key_change | _changed(vals, prev_vals)
-            if carry is None:
-                val_change[0] = True
-            seg_start = np.maximum.accumulate(np.where(key_change, idx, -1))
-            carried_seg = seg_start < 0
-            rn = np.where(carried_seg, idx + 1 + (carry[2] if carry else 0), idx - seg_start + 1)
-            grp_start = np.maximum.accumulate(np.where(val_change, idx, -1))
-            carried_grp = grp_start < 0
-            rank = np.where(carried_grp, carry[3] if carry else 0, rn[np.maximum(grp_start, 0)])
-            cum_vc = np.cumsum(val_change)
-            seg_base = np.where(carried_seg, 0, cum_vc[np.maximum(seg_start, 0)] - 1)
-            dense = np.where(carried_seg, (carry[4] if carry else 0) + cum_vc, cum_vc - seg_base)
-            out = pdf.copy()
-            out["_slice"] = pid
-            out["_seq"] = seq + idx
-            out["_lrn"] = rn.astype("int64")
-            out["_lrank"] = rank.astype("int64")
-            out["_ldense"] = dense.astype("int64")
-            seq += m
-            last = m - 1
-            carry = (keys.iloc[last], vals.iloc[last], int(rn[last]), int(rank[last]),
-                     int(dense[last]))
-            yield out
+    by_value = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    order = [F.col(key).asc_nulls_last(), by_value] if key else [by_value]
+    rows = row_numbers(df, [*order, F.col(tiebreak).asc_nulls_last()], "_row", slices)
+    names = [key, value] if key else [value]
+    values = row_numbers(rows.groupBy(*names).agg(F.min("_row").alias("_first")), order, "_nth", slices)
+    if key:
+        starts = values.groupBy(key).agg((F.min("_first") - 1).alias("_rows"), (F.min("_nth") - 1).alias("_values"))
+        values = _join_same(values, starts, [key])
+    else:
+        values = values.withColumns({"_rows": F.lit(0), "_values": F.lit(0)})
+    return _join_same(rows, values, names).select(
+        *df.columns, (F.col("_row") - F.col("_rows")).alias("row_number"),
+        (F.col("_first") - F.col("_rows")).alias("rank"), (F.col("_nth") - F.col("_values")).alias("dense_rank"))
 
-    return run
 
+def running_sum(df: DataFrame, key: str, order_col: str, value: str, out: str) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over the key's rows with ``order_col`` at
+    or before this row's (ties share the value).  NULL values are ignored; NULL
+    when every value so far is NULL.  Rows without ``key`` or ``order_col`` go.
 
-def _same(a, b) -> bool:
-    a_null = a is None or (isinstance(a, float) and np.isnan(a))
-    b_null = b is None or (isinstance(b, float) and np.isnan(b))
-    if a_null or b_null:
-        return a_null and b_null
-    return a == b
+    Only one row per key and date passes through the window.
+    """
+    totals = df.groupBy(key, order_col).agg(F.sum(value).alias("_total"))
+    upto = Window.partitionBy(key).orderBy(order_col)
+    return df.join(totals.select(key, order_col, F.sum("_total").over(upto).alias(out)), [key, order_col])
 
 
-def ranks(df: DataFrame, value: str, tiebreak: str, key: str | None = None,
-          descending: bool = True, slices: int | None = None) -> DataFrame:
-    """Add ``row_number``, ``rank`` and ``dense_rank`` by ``value`` (NULLs
-    last), per ``key`` or over the whole frame; ``row_number`` breaks ties by
-    ``tiebreak`` ascending.
+def with_neighbors(df: DataFrame, key: str, order_cols: Sequence[str], values: Sequence[str],
+                   slices: int | None = None) -> DataFrame:
+    """Add ``prev_<v>`` and ``next_<v>`` for each of ``values``: the value on
+    the key's previous and next row in ``order_cols`` order (NULL at the ends).
 
-    Rows are range-partitioned on (key, value, tiebreak) into ``slices``
-    balanced slices (Spark samples the bounds), ranked locally with vectorised
-    pandas code, and corrected by per-slice offsets.  The offsets come from a
-    summary with one row per slice, so their size is bounded by the slice
-    count, not by the data; a key or a tied value may span many slices.
+    ``order_cols`` must order the rows of a key totally; rows without ``key`` go.
     """
-    spark = df.sparkSession
-    ship_package(spark)
-    slices = slices or default_slices(spark)
-    vorder = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    order = ([F.col(key).asc_nulls_last()] if key else []) + [vorder, F.col(tiebreak).asc_nulls_last()]
-    ordered = df.repartitionByRange(slices, *order).sortWithinPartitions(*order)
-    schema = T.StructType(df.schema.fields + [
-        T.StructField("_slice", T.IntegerType()), T.StructField("_seq", T.LongType()),
-        T.StructField("_lrn", T.LongType()), T.StructField("_lrank", T.LongType()),
-        T.StructField("_ldense", T.LongType())])
-    # Materialised in the shared checkpoint folder: the summary and the final
-    # join read the same slices, and a lost executor does not force a re-sort.
-    local = cut_lineage(ordered.mapInPandas(_slice_ranker(key, value), schema))
-
-    kcol = F.col(key) if key else F.lit(0)
-    head = F.struct(kcol.alias("k"), F.col(value).alias("v"))
-    tail = F.struct(kcol.alias("k"), F.col(value).alias("v"), F.col("_lrn").alias("rn"),
-                    F.col("_lrank").alias("rank"), F.col("_ldense").alias("dense"))
-    summary = (local.groupBy("_slice")
-                    .agg(F.min_by(head, "_seq").alias("first"), F.max_by(tail, "_seq").alias("last"))
-                    .orderBy("_slice").collect())
-    rows = []
-    c_key = c_val = None
-    c_rows = c_val_rows = c_distinct = 0
-    have_carry = False
-    for s in summary:
-        f, last = s["first"], s["last"]
-        continues = have_carry and _same(f["k"], c_key)
-        same_val = continues and _same(f["v"], c_val)
-        rows.append((s["_slice"], continues, c_rows,
-                     c_rows - c_val_rows if same_val else c_rows,
-                     c_rows, c_distinct - 1 if same_val else c_distinct))
-        one_key = _same(f["k"], last["k"])
-        last_val_rows = last["rn"] - last["rank"] + 1
-        if continues and one_key:
-            whole_one_value = last["rank"] == 1
-            c_val_rows = (c_val_rows + last_val_rows) if (same_val and whole_one_value) else last_val_rows
-            c_distinct = c_distinct + last["dense"] - (1 if same_val else 0)
-            c_rows = c_rows + last["rn"]
-        else:
-            c_rows, c_val_rows, c_distinct = last["rn"], last_val_rows, last["dense"]
-        c_key, c_val, have_carry = last["k"], last["v"], True
-    off_schema = "_slice int, _continues boolean, _rn_off long, _rank_off_first long, " \
-                 "_rank_off_other long, _dense_off long"
-    first_by_slice = {s["_slice"]: s["first"] for s in summary}
-    offsets = spark.createDataFrame(rows, off_schema)
-    firsts = spark.createDataFrame(
-        [(sid, fr["v"] if not (isinstance(fr["v"], float) and np.isnan(fr["v"])) else None)
-         for sid, fr in first_by_slice.items()],
-        T.StructType([T.StructField("_slice", T.IntegerType()),
-                      T.StructField("_first_v", df.schema[value].dataType)]))
-    offsets = offsets.join(firsts, "_slice")
-    firsts_k = None
-    if key:
-        firsts_k = spark.createDataFrame(
-            [(sid, fr["k"]) for sid, fr in first_by_slice.items()],
-            T.StructType([T.StructField("_slice", T.IntegerType()),
-                          T.StructField("_first_k", df.schema[key].dataType)]))
-        offsets = offsets.join(firsts_k, "_slice")
-    joined = local.join(F.broadcast(offsets), "_slice")
-    applies = F.col("_continues")
-    if key:
-        applies = applies & F.col(key).eqNullSafe(F.col("_first_k"))
-    first_group = F.col(value).eqNullSafe(F.col("_first_v"))
-    result = joined.select(
-        *[F.col(c) for c in df.columns],
-        (F.col("_lrn") + F.when(applies, F.col("_rn_off")).otherwise(0)).alias("row_number"),
-        (F.col("_lrank") + F.when(applies, F.when(first_group, F.col("_rank_off_first"))
-                                  .otherwise(F.col("_rank_off_other"))).otherwise(0)).alias("rank"),
-        (F.col("_ldense") + F.when(applies, F.col("_dense_off")).otherwise(0)).alias("dense_rank"))
-    return result
+    placed = in_slices(df, [F.col(c) for c in (key, *order_cols)], slices)
+    row = F.struct(*values)
+    here = Window.partitionBy("_slice", key).orderBy("_place")
+    across = Window.partitionBy(key).orderBy("_slice")
+    edges = (placed.groupBy("_slice", key)
+                   .agg(F.min_by(row, "_place").alias("_first"), F.max_by(row, "_place").alias("_last"))
+                   .select("_slice", key, F.lag("_last").over(across).alias("_before"),
+                           F.lead("_first").over(across).alias("_after")))
+    near = (placed.withColumns({"_prev": F.lag(row).over(here), "_next": F.lead(row).over(here)})
+                  .join(edges, ["_slice", key]))
+    found = {f"prev_{v}": F.coalesce("_prev", "_before")[v] for v in values}
+    found |= {f"next_{v}": F.coalesce("_next", "_after")[v] for v in values}
+    return near.withColumns(found).select(*df.columns, *found)
 
 
 def with_fills(df: DataFrame, key: str, order_col: str, value: str, bucket: Column,
@@ -283,31 +142,3 @@ def with_fills(df: DataFrame, key: str, order_col: str, value: str, bucket: Colu
     return (joined.withColumn(forward, F.coalesce(F.col("_ff"), F.col("_carry_ff")))
                   .withColumn(backward, F.coalesce(F.col("_bf"), F.col("_carry_bf")))
                   .drop("_bucket", "_ff", "_bf", "_carry_ff", "_carry_bf"))
-
-
-def row_numbers(df: DataFrame, order: Sequence[Column], out: str = "row_number",
-                slices: int | None = None) -> DataFrame:
-    """Add ``out`` = position of each row under ``order`` over the whole
-    frame (``order`` must break all ties), without a single-task window.
-
-    Rows are range-partitioned into balanced slices and sorted within them;
-    ``monotonically_increasing_id`` then numbers rows inside each slice in
-    sorted order (slice index in the upper bits, position in the lower 33),
-    and a per-slice row count (one row per slice) gives the offsets.  All
-    steps are JVM expressions.
-    """
-    spark = df.sparkSession
-    slices = slices or default_slices(spark)
-    ordered = cut_lineage(df.repartitionByRange(slices, *order).sortWithinPartitions(*order)
-                            .withColumn("_mid", F.monotonically_increasing_id())
-                            .withColumn("_slice", F.shiftright(F.col("_mid"), 33))
-                            .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_slice"), 33) + 1))
-    counts = ordered.groupBy("_slice").agg(F.max("_local").alias("n")).orderBy("_slice").collect()
-    offsets, running = [], 0
-    for row in counts:
-        offsets.append((row["_slice"], running))
-        running += row["n"]
-    off = spark.createDataFrame(offsets, "_slice long, _offset long")
-    return (ordered.join(F.broadcast(off), "_slice")
-                   .withColumn(out, F.col("_offset") + F.col("_local"))
-                   .drop("_mid", "_slice", "_local", "_offset"))

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.joins import join_kind_counts, validated_join
 from ledgerlake.tables import read_table
 
-# The catalog is one fixed table for the whole data set; broadcasts of it are
-# checked against this bound.
-CATALOG_BROADCAST_ROWS = 1_000_000
-
 
 def catalog_join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows returned by every join kind between sales lines and the catalog."""

@@ -94,10 +94,11 @@ WHERE COALESCE(TRY_STRPTIME(updated_at, '%Y-%m-%d %H:%M:%S'), TRY_STRPTIME(updat
 def write_by_month(df: DataFrame, out_dir: str, date_col: str = "order_date") -> None:
     """Write ``df`` as Parquet with one folder per month of ``date_col``
     ('yyyy-MM'); only the months present are replaced (dynamic partition
-    overwrite), rows without a date are not written."""
+    overwrite), rows without a date are not written.  Rows meet by month, and
+    adaptive execution splits large months over several tasks."""
     (df.filter(F.col(date_col).isNotNull())
        .withColumn("month", F.date_format(date_col, "yyyy-MM"))
-       .repartition("month")
+       .hint("rebalance", "month")
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("month").parquet(out_dir))
 

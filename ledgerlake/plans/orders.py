@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.orders import orders_from_lines
-from ledgerlake.operators.skew import hot_keys, skew_split_join
 from ledgerlake.operators.windows import ranks, running_sum, with_neighbors
 from ledgerlake.tables import read_table
 
@@ -32,17 +31,6 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_from_lines(read_table(spark, data_dir, "order_lines", *_LINE_COLUMNS))
 
 
-def _customer_bucket(spark: SparkSession, data_dir: str) -> F.Column:
-    """Window bucket of an order: its day for customers holding a large share
-    of the sales lines (found from a sample of one column), its month for
-    everyone else.  Both are non-decreasing in order_date for a customer."""
-    hot = hot_keys(read_table(spark, data_dir, "order_lines", "customer_id"), "customer_id")
-    month = F.trunc(F.col("order_date"), "month")
-    if not hot:
-        return month
-    return F.when(F.col("customer_id").isin(hot), F.col("order_date")).otherwise(month)
-
-
 def _dated_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _orders(spark, data_dir).filter(F.col("customer_id").isNotNull()
                                            & F.col("order_date").isNotNull())
@@ -52,8 +40,7 @@ def customer_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total of each customer's order values in date order; orders on
     the same date share one value."""
     orders = _dated_customer_orders(spark, data_dir)
-    out = running_sum(orders, "customer_id", "order_date", "order_total", "running_total",
-                      bucket=_customer_bucket(spark, data_dir))
+    out = running_sum(orders, "customer_id", "order_date", "order_total", "running_total")
     return out.select("order_id", "customer_id", "order_date",
                       F.col("order_total").cast("double").alias("order_total"),
                       F.col("running_total").cast("double").alias("running_total"))
@@ -71,8 +58,7 @@ def order_moving_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of each order with the customer's previous and next order (by date,
     then order_id)."""
     orders = _dated_customer_orders(spark, data_dir)
-    n = with_neighbors(orders, "customer_id", ["order_date", "order_id"], ["order_total"],
-                       bucket=_customer_bucket(spark, data_dir))
+    n = with_neighbors(orders, "customer_id", ["order_date", "order_id"], ["order_total"])
     parts = [F.col("prev_order_total"), F.col("order_total"), F.col("next_order_total")]
     all_null = parts[0].isNull() & parts[1].isNull() & parts[2].isNull()
     total = sum((F.coalesce(p, F.lit(0)) for p in parts[1:]), F.coalesce(parts[0], F.lit(0)))
@@ -93,8 +79,7 @@ def order_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous and next order date per customer order and days since the
     previous one."""
     orders = _dated_customer_orders(spark, data_dir)
-    n = with_neighbors(orders, "customer_id", ["order_date", "order_id"], ["order_date"],
-                       bucket=_customer_bucket(spark, data_dir))
+    n = with_neighbors(orders, "customer_id", ["order_date", "order_id"], ["order_date"])
     return n.select("order_id", "customer_id", "order_date", "prev_order_date", "next_order_date",
                     F.datediff("order_date", "prev_order_date").alias("days_since_prev"))
 
@@ -151,14 +136,13 @@ def order_share_of_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order beside its customer's total and mean order value, and its
     share of the total.
 
-    Customer totals are a grouped aggregate joined back on customer_id with
-    the skew-split join: a customer holding many orders is joined against a
-    broadcast of its single total row instead of landing in one task.
+    Customer totals are a grouped aggregate joined back on customer_id; adaptive
+    execution splits the orders of a customer who holds many.
     """
     orders = _orders(spark, data_dir).filter(F.col("customer_id").isNotNull())
     per_customer = orders.groupBy("customer_id").agg(
         F.sum("order_total").alias("customer_total"), F.avg("order_total").alias("customer_avg"))
-    j = skew_split_join(orders, per_customer, "customer_id", "inner")
+    j = orders.join(per_customer, "customer_id")
     share = F.when(F.col("customer_total") != 0,
                    F.col("order_total").cast("double") / F.col("customer_total").cast("double"))
     return j.select("order_id", "customer_id",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import parse_date
 from ledgerlake.functions.text import strip_space
-from ledgerlake.operators.windows import ranks
+from ledgerlake.operators.windows import row_numbers
 from ledgerlake.plans import sql_text
 from ledgerlake.session import workspace
 from ledgerlake.sinks.versioned import publish
@@ -42,14 +42,14 @@ def describe(values: DataFrame, column: str, quantiles=(0.25, 0.5, 0.75)) -> Dat
     the non-NULL values of ``column``.
 
     Exact quantiles need the value at given ranks.  Instead of collecting all
-    values into one task (``percentile``), the values are ranked with the
-    range-partitioned ``ranks`` operator and only the rows at the needed ranks
+    values into one task (``percentile``), the values are numbered with the
+    range-partitioned ``row_numbers`` operator and only the rows at the needed ranks
     are picked, in the same pass as the other statistics.
     """
     v = values.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
     n = v.count()
-    ranked = ranks(v.withColumn("_tie", F.monotonically_increasing_id()), "v", "_tie",
-                   descending=False)
+    # The second column spreads equal amounts over slices.
+    ranked = row_numbers(v.withColumn("_tie", F.monotonically_increasing_id()), [F.col("v"), F.col("_tie")])
     stats = [F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"),
              F.stddev_samp("v").alias("std"), F.min("v").alias("min")]
     for q in quantiles:
@@ -188,8 +188,8 @@ def payment_reconciliation(spark: SparkSession, data_dir: str, tolerance: float
     Payment copies (same txn_id) count once.  status: 'no_sales' when the
     order has no sales lines, 'unpaid' without a completed payment, else
     'paid' when completed payments equal the line total within
-    ``tolerance``, 'underpaid' or 'overpaid' otherwise (also when the line
-    total is unknown).  Both sides are reduced to one row per order before
+    ``tolerance``, 'unknown_total' when no line has a total, 'underpaid' or
+    'overpaid' otherwise.  Both sides are reduced to one row per order before
     the full outer join."""
     lines = read_table(spark, data_dir, "order_lines", "order_id", "total_amount")
     per_order = lines.groupBy("order_id").agg(F.sum("total_amount").alias("line_total"),
@@ -205,6 +205,7 @@ def payment_reconciliation(spark: SparkSession, data_dir: str, tolerance: float
     diff = F.col("paid") - total
     result = (F.when(F.col("lines").isNull(), "no_sales")
                .when(F.col("paid").isNull(), "unpaid")
+               .when(total.isNull(), "unknown_total")
                .when(F.abs(diff) <= tolerance, "paid")
                .when(diff < 0, "underpaid")
                .otherwise("overpaid"))
@@ -223,6 +224,7 @@ p AS (SELECT order_id,
 SELECT COALESCE(o.order_id, p.order_id) AS order_id, CAST(o.line_total AS DOUBLE) AS line_total, p.paid, p.refunded,
        COALESCE(p.payments, 0) AS payments,
        CASE WHEN o.lines IS NULL THEN 'no_sales' WHEN p.paid IS NULL THEN 'unpaid'
+            WHEN o.line_total IS NULL THEN 'unknown_total'
             WHEN abs(p.paid - CAST(o.line_total AS DOUBLE)) <= 0.005 THEN 'paid'
             WHEN p.paid - CAST(o.line_total AS DOUBLE) < 0 THEN 'underpaid' ELSE 'overpaid' END AS status
 FROM o FULL OUTER JOIN p ON o.order_id = p.order_id

@@ -141,7 +141,8 @@ def _converts(c: Column, type_name: str) -> Column:
     if type_name.startswith("decimal"):
         precision, scale = (int(x) for x in type_name[8:-1].split(","))
         whole = precision - scale
-        pattern = rf"^[+-]?[0-9]{{1,{whole}}}(\.[0-9]{{1,{scale}}})?$"
+        # Zeros in front and at the end do not change the value.
+        pattern = rf"^[+-]?0*[0-9]{{1,{whole}}}(\.[0-9]{{1,{scale}}}0*)?$"
         return c.rlike(pattern)
     return c.rlike(INTEGER_TEXT) & c.try_cast(type_name).isNotNull()
 
@@ -173,7 +174,7 @@ def _sql_converts(name: str, type_name: str) -> str:
     if type_name == "date":
         return f"(regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_STRPTIME({t}, '%Y-%m-%d') IS NOT NULL)"
     if type_name.startswith("decimal"):
-        return f"regexp_full_match({t}, '[+-]?[0-9]{{1,8}}([.][0-9]{{1,2}})?')"
+        return f"regexp_full_match({t}, '[+-]?0*[0-9]{{1,8}}([.][0-9]{{1,2}}0*)?')"
     return f"(regexp_full_match({t}, '[+-]?[0-9]+') AND TRY_CAST({t} AS {type_name.upper()}) IS NOT NULL)"
 
 

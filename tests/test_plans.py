@@ -1,11 +1,9 @@
 """Physical plan properties: pruned scans, no single-task exchanges in the
-balanced reports, the hot-key branch in skew-split joins, and top-n pushed
-below the shuffle."""
+balanced reports, and top-n pushed below the shuffle."""
 
 import pytest
 
-from ledgerlake.operators.skew import hot_keys
-from ledgerlake.plans import customers, marts, orders, sales
+from ledgerlake.plans import customers, orders, sales
 
 
 def _plan(df) -> str:
@@ -26,13 +24,6 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
         "struct<product_id:bigint,quantity:int>" in plan
 
 
-def test_hot_customer_gets_its_own_branch(spark, small_dir):
-    lines = spark.read.parquet(f"{small_dir}/order_lines.parquet")
-    assert 1000000 in hot_keys(lines, "customer_id")
-    plan = _plan(marts.sales_mart(spark, small_dir))
-    assert "Union" in plan and "BroadcastHashJoin" in plan
-
-
 def test_top_customers_limit_before_shuffle(spark, small_dir):
     plan = _plan(customers.top_customers_per_country(spark, small_dir))
     assert "WindowGroupLimit" in plan
