@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import parse_utc_timestamp
 from ledgerlake.session import workspace
-from ledgerlake.tables import read_table
+from ledgerlake.tables import read_if_written, read_table
 
 MARK_SCHEMA = "table_name string, mark timestamp, saved_at timestamp"
 
@@ -28,10 +28,7 @@ class HighWaterMark:
         self.spark, self.control_dir, self.table_name = spark, control_dir, table_name
 
     def read(self) -> dt.datetime | None:
-        try:
-            marks = self.spark.read.schema(MARK_SCHEMA).parquet(self.control_dir)
-        except Exception:
-            return None
+        marks = read_if_written(self.spark, self.control_dir, MARK_SCHEMA)
         row = (marks.filter(F.col("table_name") == self.table_name)
                     .agg(F.max_by("mark", "saved_at").alias("mark")).first())
         return row.mark if row else None

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # The project's own tables (retail ELT inputs).
@@ -41,3 +42,14 @@ def register_views(spark: SparkSession, base_dir: str, names=PROJECT_TABLES) ->
             continue
         registered.append(name)
     return registered
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``; no rows where nothing was written yet.  Any
+    other failure to read stops the caller."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
