@@ -9,12 +9,15 @@ suffixes are dealt out such that equal strings always meet:
 
 1. *Stretches.*  The least hash among the short pieces of a string picks its
    bucket.  Neighbouring strings mostly share that piece, so a text becomes a few
-   stretches, each with all strings that share their piece.  A batch of texts
-   sends equal stretches once; later copies within the batch are settled there.
-2. *Buckets.*  In a bucket, equal stretches are settled by their smallest doc_id.
-   Of what is left, strings that meet a hash from another document are put in
-   suffix order, and runs that agree on all bytes are settled likewise.
-3. *Texts.*  The places found are joined with the texts and cut out.
+   stretches, each with all strings that share their piece.  Only hashes are sent: of
+   the stretch, and of the piece with ``SIDE`` bytes before and behind it.  Later
+   copies within a batch of texts are settled there.
+2. *Matches.*  In a bucket, equal stretches are settled by their smallest doc_id.
+   Two others can only share a string if they share the bytes on one side of the
+   piece; the text of those that do is fetched.
+3. *Strings.*  The strings of these stretches are put in suffix order, and runs that
+   agree on all bytes are settled likewise.
+4. *Texts.*  The places found are joined with the texts and cut out.
 
 Strings are judged on the input, matches never cross documents, and the number of
 buckets follows the size of the corpus.
@@ -31,18 +34,21 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import documents, in_python
-from ledgerlake.session import cut_lineage, ship_package
+from ledgerlake.session import ship_package, workspace
 
 LENGTH = 50
 PIECE = 10
+# A string around a piece has half of its other bytes, or more, on one side.
+SIDE = (LENGTH - PIECE) // 2
 BATCH_BYTES = 1_500_000
-BUCKET_BYTES = 1_000_000
+BUCKET_BYTES = 4_000_000
 BASE = 0x9E3779B97F4A7C15
 PLACES = "doc_id long, text_hash long, start long, end long"
+SETTLED = -1
 
 
 class Rolling:
@@ -82,11 +88,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def stretches(data: np.ndarray, ends: np.ndarray, rolling: Rolling) -> tuple[np.ndarray, ...]:
-    """(first string, number of strings, hash of the shared piece, text) of each
-    stretch in texts laid end to end."""
+    """(first string, number of strings, place of the shared piece, its hash, text)
+    of each stretch in texts laid end to end."""
     n = len(data) - LENGTH + 1
     if n <= 0:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     pieces = mix(rolling.windows(rolling.sums(data), PIECE))
     # The position in the low bits finds the piece again; ties go to the left.
     least = (pieces & np.uint64(0xFFFFFFFFC0000000)) | np.arange(len(pieces), dtype=np.uint64)
@@ -104,7 +110,8 @@ def stretches(data: np.ndarray, ends: np.ndarray, rolling: Rolling) -> tuple[np.
     count = np.diff(np.append(first, n))
     keep = whole[first]
     first, count = first[keep], count[keep]
-    return first, count, pieces[(least[first] & np.uint64(0x3FFFFFFF)).astype(np.int64)], text[first]
+    at = (least[first] & np.uint64(0x3FFFFFFF)).astype(np.int64)
+    return first, count, at, pieces[at], text[first]
 
 
 def places(ids: np.ndarray, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> pd.DataFrame:
@@ -119,9 +126,20 @@ def places(ids: np.ndarray, hashes: np.ndarray, start: np.ndarray, end: np.ndarr
     return pd.DataFrame({"doc_id": ids, "text_hash": hashes, "start": start, "end": end})
 
 
+def pack_numbers(columns: list[np.ndarray]) -> bytes:
+    """Columns of numbers, with bytes of equal weight side by side, as they compress best."""
+    table = np.array([c.astype(np.int64) for c in columns])
+    return np.ascontiguousarray(table.view(np.uint8).reshape(len(table), -1, 8).transpose(0, 2, 1)).tobytes()
+
+
+def unpack_numbers(raw: bytes, columns: int) -> np.ndarray:
+    table = np.frombuffer(raw, np.uint8).reshape(columns, 8, -1).transpose(0, 2, 1)
+    return np.ascontiguousarray(table).view(np.int64)[:, :, 0]
+
+
 def deal(docs: DataFrame, buckets: int) -> DataFrame:
-    """Stretches of all texts, packed by bucket; bucket -1 has places settled in
-    the batch."""
+    """Hashes of the stretches of ``docs`` (doc_id, text_hash, text), packed by bucket;
+    the bucket SETTLED has places settled in the batch."""
     def send(ids: list, hashes: list, texts: list, rolling: Rolling, pack) -> pd.DataFrame:
         order = sorted(range(len(ids)), key=ids.__getitem__)
         ids, hashes = np.array(ids, np.int64)[order], np.array(hashes, np.int64)[order]
@@ -130,33 +148,41 @@ def deal(docs: DataFrame, buckets: int) -> DataFrame:
         data = np.frombuffer(b"".join(texts), np.uint8)
         if len(data) >= len(rolling.powers):
             rolling = Rolling(len(data))
-        first, count, piece, text = stretches(data, ends, rolling)
+        first, count, at, piece, text = stretches(data, ends, rolling)
         size = count + LENGTH - 1
-        same = mix(rolling.between(rolling.sums(data), first, first + size)) ^ size.astype(np.uint64)
+        sums = rolling.sums(data)
+        same = mix(rolling.between(sums, first, first + size)) ^ size.astype(np.uint64)
         _, lead, group = np.unique(same, return_index=True, return_inverse=True)
         lead = lead[group]
         equal = (size == size[lead]) & (ids[text] > ids[text[lead]])
         which = np.flatnonzero(equal)
         if len(which):
             # Equal hashes are checked on the bytes themselves.
-            here, there = (data[ranges(first[at], size[which])] for at in (which, lead[which]))
+            here, there = (data[ranges(first[k], size[which])] for k in (which, lead[which]))
             cuts = np.cumsum(size[which]) - size[which]
             equal[which] = np.logical_and.reduceat(here == there, cuts)
-        begin = (ends - [len(t) for t in texts])[text]
-        settled = places(ids[text][equal], hashes[text][equal], (first - begin)[equal], (first - begin + size)[equal])
-        rows = [(-1, pack.compress(settled.to_numpy(np.int64).tobytes()))] if len(settled) else []
+        begin = first - (ends - [len(t) for t in texts])[text]
+        settled = places(ids[text][equal], hashes[text][equal], begin[equal], (begin + size)[equal])
+        rows = [(SETTLED, pack.compress(pack_numbers([settled[c] for c in settled])))] if len(settled) else []
         left = np.flatnonzero(~equal)
         bucket = (piece[left] >> np.uint64(8)) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         left, bucket = left[order], bucket[order]
-        cuts = np.flatnonzero(np.diff(bucket)) + 1 if len(left) else []
-        for part in np.split(left, cuts) if len(left) else []:
-            facts = np.column_stack([ids[text[part]], hashes[text[part]], (first - begin)[part], size[part]])
-            used, row = np.unique(facts[:, :2], axis=0, return_inverse=True)
-            raw = [np.array([len(used), len(part)], np.int64), used, row.astype(np.uint32).reshape(-1),
-                   facts[:, 2].astype(np.uint32), facts[:, 3].astype(np.uint32), data[ranges(first[part], size[part])]]
-            rows.append((int((piece[part[0]] >> np.uint64(8)) % np.uint64(buckets)),
-                         pack.compress(b"".join(np.ascontiguousarray(x).tobytes() for x in raw))))
+        first, size, at, text = first[left], size[left], at[left], text[left]
+
+        def side(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+            """24 bits of a hash; 0 where the stretch does not hold these bytes."""
+            inside = (start >= first) & (end <= first + size)
+            start, end = np.where(inside, start, 0), np.where(inside, end, 0)
+            return np.where(inside, np.maximum(mix(rolling.between(sums, start, end)) >> np.uint64(40), np.uint64(1)), 0)
+
+        facts = [ids[text], hashes[text], begin[left], size, same[left] >> np.uint64(32),
+                 side(at - SIDE, at + PIECE), side(at, at + PIECE + SIDE)]
+        cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=bucket[:1] + np.uint64(1))), len(left))
+        for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            part = [fact[low:high] for fact in facts]
+            part[0] = np.diff(part[0], prepend=0)
+            rows.append((int(bucket[low]), pack.compress(pack_numbers(part))))
         return pd.DataFrame(rows, columns=["bucket", "packed"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -175,89 +201,124 @@ def deal(docs: DataFrame, buckets: int) -> DataFrame:
         if ids:
             yield send(ids, hashes, texts, rolling, pack)
 
-    long = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    keyed = long.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
-    return in_python(keyed, run, "bucket long, packed binary")
+    return in_python(docs.select("doc_id", "text_hash", "text"), run, "bucket long, packed binary")
 
 
-def settle(packed: list[bytes]) -> pd.DataFrame:
-    """Places in one bucket that an earlier document has."""
-    unpack = zstandard.ZstdDecompressor()
-    ids, hashes, start, size, data = [], [], [], [], []
+def match(packed: list[bytes]) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Places in one bucket that an earlier document has, and places whose strings
+    must be compared."""
+    unpack, parts = zstandard.ZstdDecompressor(), []
     for blob in packed:
-        raw = unpack.decompress(blob)
-        texts, n = np.frombuffer(raw, np.int64, 2).tolist()
-        used = np.frombuffer(raw, np.int64, 2 * texts, 16).reshape(-1, 2)
-        row, begin, length = np.frombuffer(raw, np.uint32, 3 * n, 16 + 16 * texts).reshape(3, n).astype(np.int64)
-        ids.append(used[row, 0])
-        hashes.append(used[row, 1])
-        start.append(begin)
-        size.append(length)
-        data.append(np.frombuffer(raw, np.uint8, -1, 16 + 16 * texts + 12 * n))
-    ids, hashes, start, size, data = map(np.concatenate, (ids, hashes, start, size, data))
-    rolling = Rolling(len(data))
-    sums = rolling.sums(data)
-    at = np.cumsum(size) - size
-    # Equal stretches: the one with the smallest doc_id settles the others.
-    same = mix(rolling.between(sums, at, at + size)) ^ size.astype(np.uint64)
-    order = np.lexsort((ids, same))
+        part = unpack_numbers(unpack.decompress(blob), 7)
+        part[0] = np.cumsum(part[0])
+        parts.append(part)
+    ids, hashes, start, size, whole, before, behind = np.concatenate(parts, axis=1)
+    # Equal stretches agree in all three hashes and their size: 87 bits.
+    key, more = whole << 24 | before, behind << 8 | np.minimum(size, 255)
+    order = np.lexsort((ids, more, key))
     head = np.ones(len(order), bool)
-    head[1:] = same[order][1:] != same[order][:-1]
+    head[1:] = (key[order][1:] != key[order][:-1]) | (more[order][1:] != more[order][:-1])
     lead = np.empty(len(order), np.int64)
     lead[order] = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
-    other = np.flatnonzero((lead != np.arange(len(lead))) & (size == size[lead]))
-    equal = np.zeros(len(lead), bool)
-    if len(other):
-        same_bytes = data[ranges(at[other], size[other])] == data[ranges(at[lead[other]], size[other])]
-        equal[other] = np.logical_and.reduceat(same_bytes, np.cumsum(size[other]) - size[other])
-    gone = equal & (ids > ids[lead])
-    found = [(ids[gone], hashes[gone], start[gone], (start + size)[gone])]
-    # Single strings of the stretches that are left and share a hash.
-    rest = np.flatnonzero(~equal)
-    count = size[rest] - LENGTH + 1
-    string, owner = ranges(at[rest], count), np.repeat(rest, count)
-    value = rolling.between(sums, string, string + LENGTH)
-    ordered = np.sort(value)
-    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    if len(twice):
-        near = np.searchsorted(twice, value)
-        shared = twice[np.minimum(near, len(twice) - 1)] == value
-        string, owner = string[shared], owner[shared]
+    gone = ids > ids[lead]
+    settled = places(ids[gone], hashes[gone], start[gone], (start + size)[gone])
+    wanted = np.zeros(len(ids), bool)
+    for side in (before, behind):
+        held = np.flatnonzero(~gone & (side > 0))
+        held = held[np.lexsort((ids[held], side[held]))]
+        if len(held):
+            cuts = np.flatnonzero(np.diff(side[held], prepend=-1))
+            last = np.append(cuts[1:], len(held)) - 1
+            several = ids[held[cuts]] < ids[held[last]]
+            wanted[held[np.repeat(several, last - cuts + 1)]] = True
+    return settled, pd.DataFrame({"doc_id": ids[wanted], "text_hash": hashes[wanted], "start": start[wanted],
+                                  "end": (start + size)[wanted]})
+
+
+def settle(group: pd.DataFrame) -> pd.DataFrame:
+    """Strings of the stretches in ``group`` (doc_id, text_hash, start, bytes) that an
+    earlier document has."""
+    ids, hashes, start = (group[c].to_numpy(np.int64) for c in ("doc_id", "text_hash", "start"))
+    size = group["bytes"].map(len).to_numpy(np.int64)
+    data = np.frombuffer(b"".join(group["bytes"]), np.uint8)
+    at, count = np.cumsum(size) - size, size - LENGTH + 1
+    string, owner = ranges(at, count), np.repeat(np.arange(len(size)), count)
+    rolling = Rolling(len(data))
+    value = rolling.between(rolling.sums(data), string, string + LENGTH)
+    order = np.argsort(value, kind="stable")
+    twice = np.zeros(len(value), bool)
+    alike = value[order][1:] == value[order][:-1]
+    twice[order[1:][alike]] = twice[order[:-1][alike]] = True
+    string, owner = string[twice], owner[twice]
+    if len(string):
         # Suffix order, to LENGTH bytes.
-        suffixes = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[string]
-        suffixes = np.ascontiguousarray(suffixes).view(f"V{LENGTH}").reshape(-1)
-        _, run = np.unique(suffixes.view(f"S{LENGTH}") if not (data == 0).any() else suffixes, return_inverse=True)
+        suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, LENGTH)[string])
+        _, run = np.unique(suffixes.view(f"V{LENGTH}" if (data == 0).any() else f"S{LENGTH}").reshape(-1),
+                           return_inverse=True)
         first = np.full(run.max() + 1, np.iinfo(np.int64).max)
         np.minimum.at(first, run, ids[owner])
         later = ids[owner] > first[run]
         string, owner = string[later], owner[later]
-        begin = start[owner] + string - at[owner]
-        found.append((ids[owner], hashes[owner], begin, begin + LENGTH))
-    return places(*map(np.concatenate, zip(*found)))
+    begin = start[owner] + string - at[owner]
+    return places(ids[owner], hashes[owner], begin, begin + LENGTH)
 
 
-def repeated_places(docs: DataFrame) -> DataFrame:
-    """Places (PLACES, in bytes) of ``docs`` that an earlier document has."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = deal(docs, max(1, size // BUCKET_BYTES))
+def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The bytes of the places in ``wanted`` (PLACES and bucket)."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, text_hash, text, spots in zip(*(batch[c] for c in ("doc_id", "text_hash", "text", "spots"))):
+                raw = text.encode("utf-8", "surrogatepass")
+                rows += [(s["bucket"], doc_id, text_hash, s["start"], raw[s["start"]:s["end"]]) for s in spots]
+            yield pd.DataFrame(rows, columns=["bucket", "doc_id", "text_hash", "start", "bytes"])
+
+    spots = wanted.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("bucket", "start", "end")).alias("spots"))
+    # Rows that are equal in both have equal places, which need to be fetched once.
+    texts = docs.join(spots, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "spots")
+    return in_python(texts, run, "bucket long, doc_id long, text_hash long, start long, bytes binary")
 
-    def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        if key[0] >= 0:
-            return settle(list(group["packed"]))
-        unpack = zstandard.ZstdDecompressor()
-        rows = np.concatenate([np.frombuffer(unpack.decompress(b), np.int64) for b in group["packed"]])
-        return pd.DataFrame(rows.reshape(-1, 4), columns=["doc_id", "text_hash", "start", "end"])
 
-    ship_package(docs.sparkSession)
+def repeated_places(docs: DataFrame, key: Column) -> DataFrame:
+    """Places (PLACES, in bytes) of ``docs`` that an earlier document has; ``key`` tells
+    rows of one doc_id apart."""
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    long = (docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
+                .select(F.col("doc_id").cast("long").alias("doc_id"), key.alias("text_hash"), "text"))
+
+    def run(of: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        if of[0] == SETTLED:
+            unpack = zstandard.ZstdDecompressor()
+            rows = np.concatenate([unpack_numbers(unpack.decompress(b), 4) for b in group["packed"]], axis=1)
+            return pd.DataFrame(rows.T, columns=["doc_id", "text_hash", "start", "end"]).assign(bucket=SETTLED)
+        settled, wanted = match(list(group["packed"]))
+        return pd.concat([settled.assign(bucket=SETTLED), wanted.assign(bucket=of[0])])
+
+    ship_package(spark)
     # Places settled in their batch need no company; a salt spreads them.
-    salt = F.when(F.col("bucket") < 0, F.pmod(F.xxhash64("packed"), F.lit(1 << 20))).otherwise(0)
-    return dealt.groupBy("bucket", salt.alias("salt")).applyInPandas(run, PLACES)
+    salt = F.when(F.col("bucket") == SETTLED, F.pmod(F.xxhash64("packed"), F.lit(1 << 20))).otherwise(0)
+    folder = workspace(spark, "repeated_passages") + "/matches"
+    (deal(long, max(1, size // BUCKET_BYTES)).groupBy("bucket", salt.alias("salt"))
+     .applyInPandas(run, f"{PLACES}, bucket long").write.parquet(folder, compression="zstd"))
+    matches = spark.read.parquet(folder)
+    compared = (fetch(long, matches.where(F.col("bucket") != SETTLED)).groupBy("bucket")
+                .applyInPandas(settle, PLACES))
+    return matches.where(F.col("bucket") == SETTLED).drop("bucket").unionByName(compared)
+
+
+def text_key(docs: DataFrame) -> Column:
+    """What tells rows of one doc_id apart: a hash of the text where any doc_id is
+    repeated, and nothing to send where none is."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    return F.xxhash64("text") if repeated.limit(1).count() else F.lit(0).cast("long")
 
 
 def cut_passages(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with ``n_bytes``, ``n_removed``, ``n_spans`` and the
     bytes that are left, ``kept``."""
-    found = (cut_lineage(repeated_places(docs)).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    key = text_key(docs)
+    found = (repeated_places(docs, key).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
              .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("places")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -278,7 +339,7 @@ def cut_passages(docs: DataFrame) -> DataFrame:
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
-    joined = (docs.select("doc_id", "text", F.xxhash64("text").alias("_text"))
+    joined = (docs.select("doc_id", "text", key.alias("_text"))
                   .join(found, (F.col("doc_id") == F.col("_id")) & (F.col("_text") == F.col("_hash")), "left")
                   .select("doc_id", "text", "places"))
     kind = docs.schema["doc_id"].dataType.simpleString()

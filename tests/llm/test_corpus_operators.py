@@ -91,6 +91,15 @@ def test_toxic_words_are_learned_and_placed(spark):
     assert spans and set(spans) <= {"zorkish", "blarg"}
 
 
+def test_passages_that_a_text_repeats_are_compared_with_earlier_texts(spark):
+    line, rest = prose(8, 30)[:90], prose(9, 40)
+    rows = [(1, "<" + line[8:80] + ">" + prose(7, 20)), (2, f"{line}|{rest}|{line}|")]
+    got = repeated_passages.cut_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in got.collect()}
+    cut = line[:8] + line[80:]
+    assert kept == {1: rows[0][1], 2: f"{cut}|{rest}|{cut}|"}
+
+
 def test_passages_equal_a_plain_search(docs):
     rows = [(i, (t or "").encode()) for i, t in texts_by_id(docs)]
     first = {}
