@@ -134,7 +134,7 @@ def pack_numbers(columns: list[np.ndarray]) -> bytes:
 
 def unpack_numbers(raw: bytes, columns: int) -> np.ndarray:
     table = np.frombuffer(raw, np.uint8).reshape(columns, 8, -1).transpose(0, 2, 1)
-    return np.ascontiguousarray(table).view(np.int64)[:, :, 0]
+    return table.copy().view(np.int64)[:, :, 0]
 
 
 def deal(docs: DataFrame, buckets: int) -> DataFrame:
