@@ -45,6 +45,8 @@ TURNS = 3
 # Texts at the threshold meet in 6.5 of 20 tries on average, and in 3 or more with a
 # chance of 0.98; less similar ones seldom do.
 MEETINGS = 3
+# Shingles hashed at once, so that a long text needs no more memory than others.
+BLOCK = 512
 
 
 def prefix_length(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
@@ -75,7 +77,8 @@ def signatures(docs: DataFrame, depth: int) -> DataFrame:
     weights = rng.integers(1, 1 << 63, depth, np.uint64) | np.uint64(1)
 
     def keys(found: np.ndarray) -> np.ndarray:
-        least = np.array([(found * factor).min() for factor in factors]).reshape(TREES, depth)
+        least = np.min([(factors[:, None] * found[k:k + BLOCK]).min(1) for k in range(0, len(found), BLOCK)], axis=0)
+        least = least.reshape(TREES, depth)
         return ((least ^ (least >> np.uint64(31))) * weights).sum(1, dtype=np.uint64).view(np.int64)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
