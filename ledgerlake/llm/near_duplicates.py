@@ -2,20 +2,18 @@
 
 1. *Classes.*  Documents with the same set of shingles form a class; one member
    stands for all in the steps below.
-2. *Forest.*  MinHash values give every class a key in each of ``TREES`` tries.
-   Classes that share a prefix of a key meet in a node.  Prefixes are shortened
-   from ``MAX_DEPTH`` until two texts at the threshold meet in some trie with a
-   chance of ``RECALL``; longer common prefixes are shorter ones as well.
-3. *Verification.*  In each node one class leads, and the others are compared with
-   it on their whole sets of shingles.  Links found join classes to groups.  Nodes
-   that still hold several groups get another leader in the next turn.  After
-   ``TURNS`` turns, members of different groups in a node are compared with each
-   other if they meet in ``MEETINGS`` tries; this only concerns nodes where many
-   similar texts crowd, as in smaller ones every member has led or met the leader.
-
-Comparisons within a group grow with its size, not with its square.  Pairs of one
-group are not all listed: ``n_links`` counts a document's copies and the verified
-links of its class, and is 0 only for a document without a partner.
+2. *Tries.*  MinHash values give every class a key in each of ``TREES`` tries, a
+   prefix of one length for the whole table: the longest up to ``MAX_DEPTH`` at
+   which two texts at the threshold still meet in some trie with a chance of
+   ``RECALL``.  Classes with the same key meet in a node.
+3. *Verification.*  All classes that meet are compared on their whole sets of
+   shingles, each pair in the first trie where it meets.  Crowded nodes are split
+   into blocks, and every two blocks are compared in a task of their own.  A
+   comparison returns a row for each class, with its number of partners and the
+   smallest class it is linked to, so pairs are never written out.
+4. *Groups.*  Linked classes form groups.
+
+``n_links`` counts a row's copies and the classes its own is linked to.
 
 Defined results: words are runs of characters other than ASCII white space; a text
 of one to four words is one shingle; NULL and empty texts have no shingles and are
@@ -41,10 +39,11 @@ THRESHOLD = 0.8
 TREES = 20
 MAX_DEPTH = 8
 RECALL = 0.999
-TURNS = 3
-# Texts at the threshold meet in 6.5 of 20 tries on average, and in 3 or more with a
-# chance of 0.98; less similar ones seldom do.
-MEETINGS = 3
+# Classes in a block of a crowded node, and shingles of them.
+BLOCK_CLASSES = 1024
+BLOCK_SHINGLES = 1_000_000
+# Shingles compared at once.
+WIDTH = 2048
 # Shingles hashed at once, so that a long text needs no more memory than others.
 BLOCK = 512
 
@@ -71,7 +70,7 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, depth: int) -> DataFrame:
-    """Per row: ``text_hash``, ``class`` (of equal sets) and ``keys``, one per trie."""
+    """Per row: ``text_hash``, ``class`` (of equal sets), its ``size`` and ``keys``, one per trie."""
     rng = np.random.default_rng(11)
     factors = rng.integers(1, 1 << 63, TREES * depth, np.uint64) | np.uint64(1)
     weights = rng.integers(1, 1 << 63, depth, np.uint64) | np.uint64(1)
@@ -87,11 +86,12 @@ def signatures(docs: DataFrame, depth: int) -> DataFrame:
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "text_hash": batch["text_hash"],
                 "class": np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64),
+                "size": [len(s) for s in sets],
                 "keys": [keys(s) if len(s) else np.zeros(0, np.int64) for s in sets]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    return in_python(keyed, run, f"doc_id {kind}, text_hash long, class long, keys array<long>")
+    return in_python(keyed, run, f"doc_id {kind}, text_hash long, class long, size long, keys array<long>")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -106,13 +106,87 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return in_python(texts, run, "class long, shingles array<long>")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose sets have a Jaccard similarity of ``threshold``."""
-    left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("_a"))
-    right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("_b"))
-    common = F.size(F.array_intersect("_a", "_b"))
-    either = F.size("_a") + F.size("_b") - common
-    return pairs.join(left, "a").join(right, "b").where(common >= threshold * either).select("a", "b")
+def blocks(members: DataFrame) -> DataFrame:
+    """Deal the members (tree, key, class, size) of each node to comparisons:
+    (cell, tree, part, inner, class).  A cell compares the classes of one block with
+    each other (``inner``) or those of two blocks, told apart by ``part``."""
+    # Nodes of several tries with the same members are compared once, in the first.
+    same = [F.count(F.lit(1)).alias("_n"), F.bit_xor("class").alias("_xor"),
+            F.min("class").alias("_low"), F.max("class").alias("_high")]
+    nodes = (members.groupBy("tree", "key").agg(*same, F.sum("size").alias("_size")).where("_n > 1")
+                    .groupBy("_n", "_xor", "_low", "_high", "_size").agg(F.min(F.struct("tree", "key")).alias("_node"))
+                    .select("_node.*", F.ceil(F.greatest(F.col("_n") / BLOCK_CLASSES, F.col("_size") / BLOCK_SHINGLES))
+                                        .alias("_blocks")))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
+    return (members.join(nodes, ["tree", "key"])
+                   .withColumn("part", F.pmod(F.xxhash64("class", "tree"), "_blocks")).withColumn("_other", other)
+                   .select(F.xxhash64("tree", "key", F.least("part", "_other"), F.greatest("part", "_other")).alias("cell"),
+                           "tree", "part", (F.col("part") == F.col("_other")).alias("inner"), "class"))
+
+
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets share."""
+    n = len(sets)
+    owner = np.repeat(np.arange(n), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    kept = shared[column]
+    owner, column = owner[kept], (np.cumsum(shared) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((n, n), np.float32)
+    for first in range(0, int(shared.sum()), WIDTH):
+        low, high = np.searchsorted(column, [first, first + WIDTH])
+        held = np.zeros((n, min(WIDTH, int(shared.sum()) - first)), np.float32)
+        held[owner[low:high], column[low:high] - first] = 1
+        common += held @ held.T
+    return common.astype(np.float64)
+
+
+def compared(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """(class, root, links) of the classes in a cell that have partners there: the
+    smallest class they are linked to, and the number of their partners."""
+    sets, part, keys = list(cell["shingles"]), cell["part"].to_numpy(), np.stack(cell["keys"].to_list())
+    common, sizes = common_shingles(sets), np.array([len(s) for s in sets])
+    linked = common >= threshold * (sizes[:, None] + sizes - common)
+    if cell["inner"].iloc[0]:
+        np.fill_diagonal(linked, False)
+    else:
+        linked &= part[:, None] != part
+    # Pairs that met in an earlier trie are counted there.
+    for earlier in keys.T[:cell["tree"].iloc[0]]:
+        linked &= earlier[:, None] != earlier
+    root = cell["class"].to_numpy()
+    while True:
+        lower = np.minimum(root, np.where(linked, root, np.iinfo(np.int64).max).min(1))
+        if (lower == root).all():
+            break
+        root = lower
+    links = linked.sum(1)
+    return pd.DataFrame({"class": cell["class"].to_numpy(), "root": root, "links": links})[links > 0]
+
+
+def verified(cells: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """(class, root, links) of all cells; ``sets`` has (class, copies, keys, shingles)."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest: list[pd.DataFrame] = []
+        for batch in batches:
+            # The last cell of a batch may go on in the next one.
+            starts = np.flatnonzero(np.diff(batch["cell"].to_numpy(), prepend=batch["cell"].iloc[0])).tolist()
+            if rest and rest[0]["cell"].iloc[0] != batch["cell"].iloc[0]:
+                starts = [0, *starts]
+            found, last = [], 0
+            for start in starts:
+                found.append(compared(pd.concat([*rest, batch.iloc[last:start]]), threshold))
+                rest, last = [], start
+            rest.append(batch.iloc[last:])
+            if found:
+                yield pd.concat(found)
+        if rest:
+            yield compared(pd.concat(rest), threshold)
+
+    dealt = cells.join(sets, "class").repartition("cell").sortWithinPartitions("cell")
+    return in_python(dealt, run, "class long, root long, links long")
 
 
 def grouped(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -132,49 +206,32 @@ def grouped(labels: DataFrame, links: DataFrame) -> DataFrame:
             return labels
 
 
+def labelled(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): ``text_hash``, ``label`` (of its group)
+    and ``n_links``."""
+    signed = cut_lineage(signatures(docs, prefix_length(threshold)))
+    classes = signed.groupBy("class").agg(F.first("keys").alias("keys"), F.first("size").alias("size"),
+                                          F.min("text_hash").alias("text_hash"), F.count(F.lit(1)).alias("copies"))
+    members = classes.select("class", "size", F.posexplode("keys").alias("tree", "key"))
+    cells = cut_lineage(blocks(members))
+    involved = classes.join(cells.select("class").distinct(), "class")
+    sets = shingle_sets(docs, involved.select("class", "text_hash")).join(classes.select("class", "copies", "keys"), "class")
+    found = cut_lineage(verified(cells, sets, threshold))
+    links = found.groupBy("class").agg(F.sum("links").alias("_links"))
+    labels = grouped(links.select("class", F.col("class").alias("label")),
+                     found.where("class != root").select(F.col("class").alias("a"), F.col("root").alias("b")).distinct())
+    known = (classes.select("class", "copies").join(labels, "class", "left").join(links, "class", "left")
+                    .select("class", F.coalesce("label", "class").alias("label"),
+                            (F.col("copies") - 1 + F.coalesce("_links", F.lit(0))).alias("n_links")))
+    return signed.join(known, "class").select("doc_id", "text_hash", "label", "n_links")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): ``text_hash``, ``class_id`` (smallest
     doc_id of its group) and ``n_links``."""
-    signed = cut_lineage(signatures(docs, prefix_length(threshold)))
-    classes = signed.groupBy("class").agg(F.first("keys").alias("keys"), F.min("text_hash").alias("text_hash"))
-    nodes = classes.select("class", "text_hash", F.posexplode("keys").alias("tree", "key"))
-    busy = nodes.groupBy("tree", "key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    members = cut_lineage(nodes.join(busy, ["tree", "key"]))
-    involved = members.select("class", "text_hash").distinct()
-    sets = cut_lineage(shingle_sets(docs, involved))
-    labels = involved.select("class", F.col("class").alias("label"))
-    links = None
-    for turn in range(TURNS + 1):
-        placed = members.drop("text_hash").join(labels, "class")
-        me = F.struct("class", "label")
-        lead = (placed.groupBy("tree", "key")
-                      .agg(F.min_by(me, F.xxhash64("class", "tree", F.lit(turn))).alias("_lead"),
-                           F.min("label").alias("_low"), F.max("label").alias("_high"))
-                      .where("_low < _high"))
-        if turn < TURNS:
-            met = (placed.join(lead, ["tree", "key"]).where("label != _lead.label")
-                         .select(F.col("class").alias("a"), F.col("_lead.class").alias("b")))
-        else:
-            open_nodes = placed.join(lead.select("tree", "key"), ["tree", "key"])
-            other = open_nodes.select("tree", "key", F.col("class").alias("b"), F.col("label").alias("_label"))
-            met = (open_nodes.join(other, ["tree", "key"]).where("label < _label")
-                             .select(F.col("class").alias("a"), "b"))
-        pairs = (met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                    .agg(F.count(F.lit(1)).alias("_nodes"))
-                    .where(F.col("_nodes") >= (1 if turn < TURNS else MEETINGS)).drop("_nodes"))
-        found = cut_lineage(verified(pairs, sets, threshold))
-        links = found if links is None else links.unionByName(found)
-        if found.limit(1).count():
-            labels = grouped(labels, found)
-    degree = (links.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class")
-                   .agg(F.count(F.lit(1)).alias("_links")))
-    facts = (signed.groupBy("class").agg(F.count(F.lit(1)).alias("_copies"), F.min("doc_id").alias("_first"))
-                   .join(labels, "class", "left").join(degree, "class", "left")
-                   .withColumn("label", F.coalesce("label", "class")))
-    group = facts.groupBy("label").agg(F.min("_first").alias("class_id"))
-    known = (facts.join(group, "label")
-                  .select("class", "class_id", (F.col("_copies") - 1 + F.coalesce("_links", F.lit(0))).alias("n_links")))
-    return signed.join(known, "class").select("doc_id", "text_hash", "class_id", "n_links")
+    rows = labelled(docs, threshold)
+    group = rows.groupBy("label").agg(F.min("doc_id").alias("class_id"))
+    return rows.join(group, "label").select("doc_id", "text_hash", "class_id", "n_links")
 
 
 def without_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -188,6 +188,16 @@ def test_near_duplicates_equal_a_plain_join(docs, spark):
     assert kept.where("doc_id in (0, 1, 2)").count() == 1 and kept.where("doc_id = 3").count() == 1
 
 
+def test_near_duplicates_are_found_among_texts_of_one_template(spark):
+    """Pairs just above the threshold, in a crowd of texts just below it."""
+    template, rows = prose(40, 172), []
+    for i in range(300):
+        own = prose(1000 + i, 7)
+        rows += [(2 * i, f"{template} {own} {prose(2000 + i, 21)}"), (2 * i + 1, f"{template} {own} {prose(3000 + i, 21)}")]
+    met = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in met} == {i: i - i % 2 for i in range(600)}
+
+
 def test_contexts_reveal_unknown_identifiers(spark):
     # Phone numbers made up for the test.
     rows = [(i, f"ü call me at +1 (974) 555-34{i:02d} or so") for i in range(10)]
