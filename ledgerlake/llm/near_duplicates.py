@@ -13,7 +13,7 @@
    smallest class it is linked to, so pairs are never written out.
 4. *Groups.*  Linked classes form groups.
 
-``n_links`` counts a row's copies and the classes its own is linked to.
+``n_links`` is the number of other rows that are copies or near copies of a row.
 
 Defined results: words are runs of characters other than ASCII white space; a text
 of one to four words is one shingle; NULL and empty texts have no shingles and are
@@ -145,7 +145,7 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
 
 def compared(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """(class, root, links) of the classes in a cell that have partners there: the
-    smallest class they are linked to, and the number of their partners."""
+    smallest class they are linked to, and the rows of their partners."""
     sets, part, keys = list(cell["shingles"]), cell["part"].to_numpy(), np.stack(cell["keys"].to_list())
     common, sizes = common_shingles(sets), np.array([len(s) for s in sets])
     linked = common >= threshold * (sizes[:, None] + sizes - common)
@@ -162,7 +162,7 @@ def compared(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
         if (lower == root).all():
             break
         root = lower
-    links = linked.sum(1)
+    links = linked @ cell["copies"].to_numpy()
     return pd.DataFrame({"class": cell["class"].to_numpy(), "root": root, "links": links})[links > 0]
 
 

@@ -198,6 +198,25 @@ def test_near_duplicates_are_found_among_texts_of_one_template(spark):
     assert {r["doc_id"]: r["class_id"] for r in met} == {i: i - i % 2 for i in range(600)}
 
 
+def test_near_duplicates_count_every_partner(spark, monkeypatch):
+    """A crowd of copies edited in different places, in nodes split into blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 16)
+    base, rows = prose(30, 200).split(), []
+    for i in range(90):
+        words, rng = list(base), random.Random(i)
+        for place in rng.sample(range(200), i % 4):
+            words[place] = f"edit{i}"
+        rows.append((i, " ".join(words)))
+    sets = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, t in rows if (w := t.split())}
+    alike = {(a, b) for a in sets for b in sets if a != b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    met = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    wanted = {i: sum(a == i for a, _ in alike) for i in sets}
+    assert 0 < min(wanted.values()) < max(wanted.values()) == 89
+    # Pairs at the threshold meet with a chance of 0.9997.
+    assert sum(abs(r["n_links"] - wanted[r["doc_id"]]) for r in met) <= 0.001 * len(alike)
+    assert {r["class_id"] for r in met} == {0}
+
+
 def test_contexts_reveal_unknown_identifiers(spark):
     # Phone numbers made up for the test.
     rows = [(i, f"ü call me at +1 (974) 555-34{i:02d} or so") for i in range(10)]
