@@ -235,13 +235,14 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One document of each group: the one with the smallest doc_id."""
-    joined = near_duplicates(docs.select("doc_id", "text"), threshold)
-    first = (joined.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-                   .groupBy("class_id").agg(F.min("text_hash").alias("_text")))
+    """One document of each group: the one with the smallest doc_id; one without a
+    doc_id only where the whole group has none."""
+    first = (labelled(docs.select("doc_id", "text"), threshold).groupBy("label")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("_no_id"), F.col("doc_id").alias("_id"),
+                                 F.col("text_hash").alias("_text"))).alias("_first")).select("_first.*"))
     alike = Window.partitionBy("doc_id", "_hash").orderBy("_hash")
     return (docs.withColumn("_hash", F.xxhash64("text"))
-                .join(first, F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("_hash") == F.col("_text")), "left_semi")
+                .join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text")), "left_semi")
                 .withColumn("_nth", F.row_number().over(alike)).where("_nth = 1").select(*docs.columns))
 
 

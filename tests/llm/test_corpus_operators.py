@@ -217,6 +217,14 @@ def test_near_duplicates_count_every_partner(spark, monkeypatch):
     assert {r["class_id"] for r in met} == {0}
 
 
+def test_documents_without_an_own_id_are_kept(spark):
+    texts = [prose(50 + i, 60) for i in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3])]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted(
+        [(0, texts[0]), (0, texts[1]), (7, texts[2]), (7, texts[3])])
+
+
 def test_contexts_reveal_unknown_identifiers(spark):
     # Phone numbers made up for the test.
     rows = [(i, f"ü call me at +1 (974) 555-34{i:02d} or so") for i in range(10)]
