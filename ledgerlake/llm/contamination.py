@@ -4,9 +4,10 @@ A spaced seed compares some of the words in a window and ignores the others, so
 a passage with replaced words still shares hashes with its original.  Every
 window of every document is hashed under each mask and looked up among the
 hashes of the benchmark's windows.  A hit fixes how the document lies against
-the item; around it, the words that agree are counted over the whole item (or
-the part of it that the document holds), and the overlap is reported where
-enough agree.
+the item.  Where enough words agree over the whole item (or the part of it that the
+document has room for), all of it is reported.  Otherwise the hit is extended to both
+sides as long as enough words agree; passages that follow each other with a few words
+left out, added or changed between them are joined, and long ones are reported.
 
 The benchmark is a stated query set.  It is processed in blocks of at most
 ``BLOCK_WORDS`` words, so what each pass sends to the executors is bounded; the
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -36,6 +38,10 @@ MIN_AGREE = 0.8
 # Least part of an item that a document must hold, and least words of it.
 MIN_PART = 0.5
 MIN_WORDS = 10
+# A passage of so many words is reported, however long its item is.
+LONG_PASSAGE = 20
+# Most words left out, added or changed between passages that are joined.
+GAP = 10
 BLOCK_WORDS = 2_000_000
 BATCH_WORDS = 1_000_000
 SCHEMA = "item_id long, first_word long, n_words long, agree double, text_hash long"
@@ -46,6 +52,41 @@ def words_of(text: str | None) -> list[str]:
     return WORDS.findall((text or "").lower())
 
 
+def passages(same: np.ndarray) -> list[tuple[int, int, int]]:
+    """(start, end, words that agree) of the stretches of ``same`` in which at least
+    ``MIN_AGREE`` of the words agree, each as long as this helps."""
+    cost = MIN_AGREE / (1 - MIN_AGREE)
+    out, left = [], [(0, len(same))]
+    while left:
+        low, high = left.pop()
+        if high - low < GAP // 2:
+            continue
+        height = np.concatenate([[0.0], np.cumsum(np.where(same[low:high], 1.0, -cost))])
+        gain = height - np.minimum.accumulate(height)
+        end = int(gain.argmax())
+        if gain[end] < GAP // 2:
+            continue
+        start = int(height[:end + 1].argmin())
+        out.append((low + start, low + end, int(same[low + start:low + end].sum())))
+        left += [(low, low + start), (low + end, high)]
+    return out
+
+
+def joined(parts: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int]]:
+    """Join passages (start, end, words that agree, place of the item's first word)
+    that follow each other in the document as in the item."""
+    out: list[tuple[int, int, int, int]] = []
+    for start, end, agree, begin in sorted(parts):
+        if out:
+            first, last, before, at = out[-1]
+            both = min(before + agree - max(0, last - start), max(end, last) - first)
+            if start - last <= GAP and abs(begin - at) <= GAP and end > last and both >= MIN_AGREE * (end - first):
+                out[-1] = (first, end, both, begin)
+                continue
+        out.append((start, end, agree, begin))
+    return [part[:3] for part in out]
+
+
 class ItemIndex:
     """Words of a block of items as codes, and their windows by seed hash."""
 
@@ -99,22 +140,26 @@ class ItemIndex:
             at, low, n = at[n > 0], low[n > 0], n[n > 0]
             which = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             item = owners[which]
-            found.update(zip(item.tolist(), (np.repeat(at, n) - (places[which] - self.starts[item])).tolist()))
-        for item, begin in sorted(found):
+            begin = (np.repeat(at, n) - (places[which] - self.starts[item])).tolist()
+            for edge in (0, span - 1):
+                found.update(zip(np.searchsorted(ends, np.repeat(at, n) + edge, "right").tolist(), item.tolist(), begin))
+        for (d, item), group in groupby(sorted(found), key=lambda hit: hit[:2]):
             length = int(self.starts[item + 1] - self.starts[item])
-            # The document that holds the hit bounds the comparison.
-            doc = int(np.searchsorted(ends, max(begin, 0), "right"))
-            for d in (doc, doc + 1):
-                if d >= len(ends):
-                    break
-                low = max(begin, int(ends[d - 1]) if d else 0)
-                high = min(begin + length, int(ends[d]) - 1)
-                if high - low < max(min(MIN_WORDS, length), MIN_PART * length):
-                    continue
+            least = max(min(MIN_WORDS, length), MIN_PART * length)
+            first, last = int(ends[d - 1]) if d else 0, int(ends[d]) - 1
+            whole, parts = [], []
+            for *_, begin in group:
+                low, high = max(begin, first), min(begin + length, last)
                 own = self.codes[self.starts[item] + low - begin:self.starts[item] + high - begin]
-                agree = float(np.mean(own == codes[low:high]))
-                if agree >= MIN_AGREE:
-                    yield d, self.items[item][0], low - (int(ends[d - 1]) if d else 0), high - low, agree
+                same = own == codes[low:high]
+                if high - low >= least and same.mean() >= MIN_AGREE:
+                    whole.append((low, high, int(same.sum())))
+                else:
+                    parts += [(low + start, low + end, agree, begin) for start, end, agree in passages(same)]
+            long = [(low, high, agree) for low, high, agree in joined(parts) if high - low >= min(least, LONG_PASSAGE)
+                    and not any(low < end and start < high for start, end, _ in whole)]
+            for low, high, agree in whole + long:
+                yield d, self.items[item][0], low - first, high - low, agree / (high - low)
 
 
 def overlaps(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:

@@ -155,6 +155,17 @@ def test_leaks_survive_replaced_words(spark):
     assert {r["doc_id"] for r in left} == {3, 4, 6}
 
 
+def test_leaks_are_found_by_a_part_of_an_item(spark):
+    item, long = prose(60, 50).split(), prose(61, 900).split()
+    around = prose(62, 60), prose(63, 60)
+    parts = [item[5:44], item[:25] + item[26:], item[:25] + ["added"] + item[25:], long[300:420], item[:12], long[:15]]
+    rows = [(i, " ".join([around[0], *part, around[1]])) for i, part in enumerate(parts)]
+    items = spark.createDataFrame([(80, " ".join(item)), (81, " ".join(long))], "item_id long, text string")
+    found = contamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["first_word"], r["n_words"]) for r in found) == [
+        (0, 80, 60, 39), (1, 80, 60, 49), (2, 80, 60, 51), (3, 81, 60, 120)]
+
+
 def test_token_files_give_back_every_document(docs, spark, tmp_path):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_frames.TOKENIZER))
     wanted = sorted((i is not None, i or 0, zlib.crc32(np.array(
