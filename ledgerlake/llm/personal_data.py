@@ -42,6 +42,10 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # An identifier without a known form: a run with at least four digits.
 UNKNOWN = re.compile(r"[A-Za-z0-9@._+-]*[0-9](?:[A-Za-z@._+-]*[0-9]){3}[A-Za-z0-9@_+-]*")
+# After patterns of cards and phones, a number may go on behind spaces and brackets.
+NUMBER = re.compile(r"(?<![A-Za-z0-9@._+-])\(?[0-9]+(?:[\x20().-]{1,2}[0-9]{2,})*")
+# After patterns of addresses, names joined by signs count without digits as well.
+HANDLE = re.compile(r"(?<![A-Za-z0-9@._%+-])[A-Za-z0-9%+-]+(?:[@._][A-Za-z0-9%+-]+)+")
 DIGIT = re.compile(r"[0-9]")
 # Words directly before a place, on its line.
 CONTEXT_WORDS = 2
@@ -83,6 +87,32 @@ def context(text: str, start: int) -> str:
     return " ".join(line.lower().split()[-CONTEXT_WORDS:])
 
 
+def unknown_spans(text: str, wanted: dict[str, set[int]]) -> list[tuple[int, int, str]]:
+    """(start, end, pattern) of identifiers without a known form directly after a
+    pattern; ``wanted`` has the kinds of each pattern's seeds."""
+    digits = DIGIT.search(text)
+    runs = [m.span() for m in UNKNOWN.finditer(text)] if digits else []
+    known = [(a, b) for a, _, b in known_spans(text)]
+    out: list[tuple[int, int, str]] = []
+
+    def add(start: int, end: int, kinds: set[int]) -> None:
+        if not any(a < end and start < b for a, b in known):
+            pattern = context(text, start)
+            if wanted.get(pattern, set()) & kinds:
+                out.append((start, end, pattern))
+                known.append((start, end))
+
+    for m in NUMBER.finditer(text) if digits else ():
+        if 4 <= sum(c.isdigit() for c in m[0]) <= 19:
+            # The last part may have letters.
+            add(m.start(), max([m.end(), *(b for a, b in runs if m.start() <= a < m.end())]), {2, 3})
+    for start, end in runs:
+        add(start, end, {0, 1, 2, 3})
+    for m in HANDLE.finditer(text):
+        add(m.start(), m.end(), {0})
+    return sorted(out)
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """Known forms of each row, and its seeds as (pattern, instance, kind)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,10 +130,10 @@ def scan(docs: DataFrame) -> DataFrame:
                                   "seeds array<struct<pattern:string,instance:string,kind:int>>")
 
 
-def places(docs: DataFrame, patterns: list[str]) -> DataFrame:
+def places(docs: DataFrame, patterns: dict[str, set[int]]) -> DataFrame:
     """Where a block of patterns occurs: rows without a start count a pattern's
     places in a batch, the others are identifiers without a known form."""
-    sent = docs.sparkSession.sparkContext.broadcast(frozenset(patterns))
+    sent = docs.sparkSession.sparkContext.broadcast(patterns)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wanted = sent.value
@@ -111,18 +141,15 @@ def places(docs: DataFrame, patterns: list[str]) -> DataFrame:
             counts: Counter = Counter()
             rows = []
             for text, text_hash in zip(batch["text"], batch["text_hash"]):
+                here: Counter = Counter()
                 for line in (text or "").lower().split("\n"):
                     words = line.split()
                     # Two words are a place only if something follows them.
-                    counts.update(p for p in map(" ".join, zip(words, words[1:-1])) if p in wanted)
-                if not text or not DIGIT.search(text):
-                    continue
-                found = known_spans(text)
-                for m in UNKNOWN.finditer(text):
-                    if not any(a < m.end() and m.start() < b for a, _, b in found):
-                        pattern = context(text, m.start())
-                        if pattern in wanted:
-                            rows.append((pattern, 0, text_hash, m.start(), m.end(), m[0]))
+                    here.update(p for p in map(" ".join, zip(words, words[1:-1])) if p in wanted)
+                counts.update(here)
+                if here:
+                    rows += [(pattern, 0, text_hash, start, end, text[start:end])
+                             for start, end, pattern in unknown_spans(text, wanted)]
             rows += [(p, n, None, None, None, None) for p, n in counts.items()]
             names = ["pattern", "n", "text_hash", "start", "end", "instance"]
             columns = dict(zip(names, zip(*rows))) if rows else {name: [] for name in names}
@@ -164,13 +191,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     seeds = (scanned.select(F.explode("seeds").alias("s")).select("s.*")
                     .where(F.size(F.split("pattern", " ")) == CONTEXT_WORDS))
     patterns = (seeds.groupBy("pattern", "kind").agg(F.count_distinct("instance").alias("n"))
-                     .where(F.col("n") >= MIN_SEEDS).select("pattern").distinct())
+                     .where(F.col("n") >= MIN_SEEDS).groupBy("pattern").agg(F.collect_set("kind").alias("kinds")))
     blocks = -(-patterns.count() // BLOCK_PATTERNS)
     if not blocks:
         return scanned.select("doc_id", "base", F.col("base").alias("found"))
     of = F.pmod(F.xxhash64("pattern"), F.lit(blocks))
     found = cut_lineage(reduce(DataFrame.unionByName, [
-        places(docs, [r[0] for r in patterns.where(of == b).collect()]) for b in range(blocks)]))
+        places(docs, {r["pattern"]: set(r["kinds"]) for r in patterns.where(of == b).collect()}) for b in range(blocks)]))
     extra = (found.where("start is not null").join(good_patterns(seeds, found), "pattern")
                   .groupBy(F.col("text_hash").alias("_text"))
                   .agg(F.collect_set(F.struct("start", "kind", "end")).alias("_extra")))

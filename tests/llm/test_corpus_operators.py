@@ -245,6 +245,17 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert found[3] == [(13, 3, 30)] and found[20] == [(18, 3, 26)] and found[21] == found[22] == []
 
 
+def test_contexts_reveal_spaced_numbers_and_names(spark):
+    # Phone numbers and addresses made up for the test.
+    rows = [(i, f"call me at +1 (974) 555-34{i:02d} or so") for i in range(10)]
+    rows += [(i, f"please write to anna{i}@example.org or so") for i in range(10, 20)]
+    rows += [(20, "call me at 974 555 3412 now"), (21, "call me at (974) 555-3412, please"), (22, "call me at 5 now"),
+             (23, "please write to anna@localhost now"), (24, "please write to them now")]
+    found = {r["doc_id"]: [tuple(s) for s in r["found"]] for r in
+             personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(20, 25)] == [[(11, 3, 23)], [(11, 3, 25)], [], [(16, 0, 30)], []]
+
+
 def test_secrets_with_and_without_a_form(spark):
     # Keys made up for the test.
     rows = [(1, "é key Zx8Kq2LmN5vB7tRw3YpD9sHf and getUserAccountNumberFromTable2"), (2, None),
