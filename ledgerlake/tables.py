@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 PROJECT_TABLES = (
     "order_lines", "raw_sales_text", "order_feed", "load_audit", "product_catalog",
     "shop_customers", "payment_txns", "order_docs", "app_log_lines", "weather_pulls",
-    "step_events", "exam_marks",
+    "step_events", "exam_marks", "stock_snapshots",
 )
 
 
