@@ -119,24 +119,33 @@ SOURCES = {
 }
 
 
-def unify_sources(frames: dict, run_id: str, ingested_at: dt.datetime) -> tuple[DataFrame, dict]:
-    """Union the sources by name (missing columns NULL), tag them, remove
-    exact repeats within each source and stamp run id and time.
+def write_sources(frames: dict, out_dir: str, run_id: str, ingested_at: dt.datetime) -> dict[str, int]:
+    """Write each source without exact repeats, stamped with run id and time, to its folder
+    below ``out_dir``; returns the rows read per source.
 
-    Returns the unified table and, per source read, an expression counting
-    its rows before de-duplication (for an ``Observation``).  A source given
-    as an exception instead of a frame is skipped.
+    Sources are written one by one: one that fails, on opening (given as an exception
+    instead of a frame) or while it is read, is logged and skipped, and the others load.
     """
-    usable = {k: v for k, v in frames.items() if isinstance(v, DataFrame)}
-    unified = None
-    for name, df in usable.items():
-        tagged = df.withColumn("source", F.lit(name))
-        unified = tagged if unified is None else unified.unionByName(tagged, allowMissingColumns=True)
-    rows_in = {name: F.count_if(F.col("source") == name).alias(name) for name in usable}
-    stamped = (unified.distinct()
-                      .withColumn("run_id", F.lit(run_id))
-                      .withColumn("ingested_at", F.lit(ingested_at).cast("timestamp")))
-    return stamped, unified, rows_in
+    rows_in = {}
+    for name, frame in frames.items():
+        try:
+            if not isinstance(frame, DataFrame):
+                raise frame
+            seen, path = Observation(), f"{out_dir}/source={name}"
+            (frame.observe(seen, F.count(F.lit(1)).alias("rows")).distinct()
+                  .withColumns({"run_id": F.lit(run_id), "ingested_at": F.lit(ingested_at).cast("timestamp")})
+                  .write.parquet(path))
+            # Spark may drop an empty input from the plan, and the count with it.
+            rows_in[name] = 0 if frame.sparkSession.read.parquet(path).isEmpty() else seen.get["rows"]
+        except Exception as error:
+            log.warning("source %s skipped: %s", name, error)
+    return rows_in
+
+
+def read_sources(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The sources written to ``out_dir`` as one table, tagged with ``source``; columns that
+    a source lacks are NULL."""
+    return spark.read.option("mergeSchema", "true").parquet(out_dir)
 
 
 def multi_source_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -144,21 +153,13 @@ def multi_source_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     """Combine file, API and database rows into one tagged table, remove
     repeats within each source, write it, and report rows per source.  A
     source that fails to load is skipped; the others still load."""
-    out_dir = out_dir or workspace(spark, "multi_source")
-    run_id = run_id or uuid.uuid4().hex
-    frames = _guarded_sources(spark, data_dir)
-    for name, frame in frames.items():
-        if not isinstance(frame, DataFrame):
-            log.warning("source %s skipped: %s", name, frame)
-    stamped, unified, rows_in = unify_sources(frames, run_id, dt.datetime.now(dt.timezone.utc))
-    seen = Observation("rows_in")
-    observed = unified.observe(seen, *rows_in.values())
-    deduped = (observed.distinct().withColumn("run_id", F.lit(run_id))
-               .withColumn("ingested_at", F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")))
-    deduped.write.mode("errorifexists").partitionBy("source").parquet(f"{out_dir}/unified")
-    counts_in = seen.get
-    written = spark.read.parquet(f"{out_dir}/unified").groupBy("source").agg(F.count(F.lit(1)).alias("rows_out"))
-    counts = spark.createDataFrame([(k, int(v)) for k, v in counts_in.items()], "source string, rows_in long")
+    out_dir = f"{out_dir or workspace(spark, 'multi_source')}/unified"
+    rows_in = write_sources(_guarded_sources(spark, data_dir), out_dir, run_id or uuid.uuid4().hex,
+                            dt.datetime.now(dt.timezone.utc))
+    counts = spark.createDataFrame(list(rows_in.items()), "source string, rows_in long")
+    if not rows_in:
+        return counts.withColumn("rows_out", F.lit(0).cast("long"))
+    written = read_sources(spark, out_dir).groupBy("source").agg(F.count(F.lit(1)).alias("rows_out"))
     per_source = counts.join(written, "source", "left").select(
         "source", "rows_in", F.coalesce("rows_out", F.lit(0).cast("long")).alias("rows_out"))
     for row in per_source.collect():

@@ -141,14 +141,14 @@ def order_share_of_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders = _orders(spark, data_dir).filter(F.col("customer_id").isNotNull())
     per_customer = orders.groupBy("customer_id").agg(
-        F.sum("order_total").alias("customer_total"), F.avg("order_total").alias("customer_avg"))
+        F.sum("order_total").alias("customer_total"), F.count("order_total").alias("valued"))
     j = orders.join(per_customer, "customer_id")
     share = F.when(F.col("customer_total") != 0,
                    F.col("order_total").cast("double") / F.col("customer_total").cast("double"))
     return j.select("order_id", "customer_id",
                     F.col("order_total").cast("double").alias("order_total"),
                     F.col("customer_total").cast("double").alias("customer_total"),
-                    F.col("customer_avg").cast("double").alias("customer_avg"),
+                    F.try_divide(F.col("customer_total").cast("double"), "valued").alias("customer_avg"),
                     share.alias("share"))
 
 

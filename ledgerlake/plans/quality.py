@@ -88,7 +88,7 @@ def sla_results(results: DataFrame, tables: dict[str, DataFrame], events: DataFr
                              F.lit(float(lim["freshness"])).alias("limit_value"),
                              F.coalesce(F.col("actual") <= lim["freshness"], F.lit(False)).alias("passed"))
         rate = results.filter(F.col("table_name") == table).agg(
-            F.coalesce(F.bround(F.lit(100.0) * F.count_if("passed") / F.count(F.lit(1)), 0),
+            F.coalesce(F.bround(F.try_divide(F.lit(100.0) * F.count_if("passed"), F.count(F.lit(1))), 0),
                        F.lit(0.0)).alias("actual"))
         rate = rate.select(F.lit("pass_rate").alias("sla"), "actual",
                            F.lit(float(lim["pass_rate"])).alias("limit_value"),

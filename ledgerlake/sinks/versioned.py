@@ -30,7 +30,12 @@ def publish(df: DataFrame, table_root: str, table_name: str, partition_by: list[
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
     if _table_exists(spark, table_name):
-        # The table is external: only its catalog entry goes, with the old columns.
+        if not partition_by and spark.table(table_name).schema == spark.read.parquet(version).schema:
+            # Readers find the old version or the new one, never none.
+            spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{version}'")
+            spark.catalog.refreshTable(table_name)
+            return spark.table(table_name)
+        # New columns need a new entry.  The table is external: its data files stay.
         spark.sql(f"DROP TABLE {table_name}")
     spark.catalog.createTable(table_name, path=version, source="parquet")
     return spark.table(table_name)
@@ -39,3 +44,9 @@ def publish(df: DataFrame, table_root: str, table_name: str, partition_by: list[
 def current_location(spark: SparkSession, table_name: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table_name}").collect()
     return next(r.data_type for r in rows if r.col_name == "Location")
+
+
+def truncate(spark: SparkSession, table_root: str, table_name: str, schema: str) -> DataFrame:
+    """Switch the catalog table ``table_name`` to a new, empty version with ``schema``.
+    The data files of earlier versions stay."""
+    return publish(spark.createDataFrame([], schema), table_root, table_name)

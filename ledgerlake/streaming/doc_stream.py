@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.plans.order_docs import ITEM_COLUMNS, flatten_items, parse_docs
+from ledgerlake.tables import read_if_written
 
 DOC_SCHEMA = "doc_id bigint, received_at timestamp, body string"
 ITEM_SCHEMA = ("doc_id bigint, item_index int, order_id bigint, customer_id bigint, customer_name string, "
@@ -42,7 +43,4 @@ def run_doc_stream(spark: SparkSession, docs_dir: str, checkpoint_dir: str, out_
 
 
 def read_items(spark: SparkSession, out_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{out_dir}/items").select(*ITEM_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], ITEM_SCHEMA)
+    return read_if_written(spark, f"{out_dir}/items", ITEM_SCHEMA).select(*ITEM_COLUMNS)

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.tables import read_if_written
+
 WINDOW_SECONDS = 300
 
 
@@ -67,10 +69,8 @@ def _events(spark: SparkSession, events_dir: str, schema: str, max_files_per_tri
 
 
 def latest_alarms(spark: SparkSession, out_dir: str) -> DataFrame:
-    try:
-        updates = spark.read.parquet(f"{out_dir}/updates")
-    except Exception:
-        return spark.createDataFrame([], "step string, window_start timestamp, window_end timestamp, failures bigint")
+    updates = read_if_written(spark, f"{out_dir}/updates", "step string, window_start timestamp, "
+                              "window_end timestamp, failures bigint, batch_id bigint")
     latest = updates.groupBy("step", "window_start", "window_end").agg(
         F.max_by("failures", "batch_id").alias("failures"))
     return latest.filter(F.col("failures") >= 1)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.merge import merge_in_load_order
+from ledgerlake.tables import exists
 
 
 class ChangeLogTable:
@@ -23,10 +24,8 @@ class ChangeLogTable:
         self.spark, self.root, self.key, self.rank_col = spark, root.rstrip("/"), key, rank_col
 
     def _read(self, sub: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{sub}")
-        except Exception:
-            return None
+        path = f"{self.root}/{sub}"
+        return self.spark.read.parquet(path) if exists(self.spark, path) else None
 
     def append(self, candidates: DataFrame, batch_id: int) -> None:
         """Record one micro-batch's candidates (must carry ``rank_col``)."""
