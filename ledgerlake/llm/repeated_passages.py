@@ -14,9 +14,12 @@ suffixes are dealt out such that equal strings always meet:
    copies within a batch of texts are settled there.
 2. *Matches.*  In a bucket, equal stretches are settled by their smallest doc_id.
    Two others can only share a string if they share the bytes on one side of the
-   piece; the text of those that do is fetched.
-3. *Strings.*  The strings of these stretches are put in suffix order, and runs that
-   agree on all bytes are settled likewise.
+   piece; the text of those that do is fetched.  A piece that very many texts hold is
+   not compared here: its stretches go on directly.
+3. *Strings.*  The strings of these stretches are put in suffix order, and in runs that
+   agree on all bytes those with a smaller doc_id before or behind them are repeats.
+   Where a bucket has too many strings for one task, batches are settled first, and
+   Spark finds the smallest doc_id of each string that is left.
 4. *Texts.*  The places found are joined with the texts and cut out.
 
 Strings are judged on the input, matches never cross documents, and the number of
@@ -48,7 +51,12 @@ BATCH_BYTES = 1_500_000
 BUCKET_BYTES = 4_000_000
 BASE = 0x9E3779B97F4A7C15
 PLACES = "doc_id long, text_hash long, start long, end long"
-SETTLED = -1
+SETTLED, CROWDED = -1, -2
+# Strings of more bytes than this are not compared in one task.
+GROUP_BYTES = 3_000_000
+# A bucket is crowded if a batch has this many times its share of stretches for it, and more.
+CROWD, CROWD_ROWS = 4, 100
+STRINGS = "doc_id long, text_hash long, start long, string binary"
 
 
 class Rolling:
@@ -137,9 +145,9 @@ def unpack_numbers(raw: bytes, columns: int) -> np.ndarray:
     return table.copy().view(np.int64)[:, :, 0]
 
 
-def deal(docs: DataFrame, buckets: int) -> DataFrame:
+def deal(docs: DataFrame, buckets: int, crowd_rows: int = CROWD_ROWS) -> DataFrame:
     """Hashes of the stretches of ``docs`` (doc_id, text_hash, text), packed by bucket;
-    the bucket SETTLED has places settled in the batch."""
+    the bucket SETTLED has places settled in the batch, CROWDED has places to compare."""
     def send(ids: list, hashes: list, texts: list, rolling: Rolling, pack) -> pd.DataFrame:
         order = sorted(range(len(ids)), key=ids.__getitem__)
         ids, hashes = np.array(ids, np.int64)[order], np.array(hashes, np.int64)[order]
@@ -181,6 +189,12 @@ def deal(docs: DataFrame, buckets: int) -> DataFrame:
         cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=bucket[:1] + np.uint64(1))), len(left))
         for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             part = [fact[low:high] for fact in facts]
+            if high - low > CROWD * len(left) / buckets + crowd_rows:
+                # The bucket learns from an empty entry that others are not there.
+                rows.append((int(bucket[low]), b""))
+                owner = np.full(high - low, bucket[low].astype(np.int64))
+                rows.append((CROWDED, pack.compress(pack_numbers([*part[:3], part[2] + part[3], owner]))))
+                continue
             part[0] = np.diff(part[0], prepend=0)
             rows.append((int(bucket[low]), pack.compress(pack_numbers(part))))
         return pd.DataFrame(rows, columns=["bucket", "packed"])
@@ -207,8 +221,8 @@ def deal(docs: DataFrame, buckets: int) -> DataFrame:
 def match(packed: list[bytes]) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Places in one bucket that an earlier document has, and places whose strings
     must be compared."""
-    unpack, parts = zstandard.ZstdDecompressor(), []
-    for blob in packed:
+    unpack, parts = zstandard.ZstdDecompressor(), [np.zeros((7, 0), np.int64)]
+    for blob in filter(None, packed):
         part = unpack_numbers(unpack.decompress(blob), 7)
         part[0] = np.cumsum(part[0])
         parts.append(part)
@@ -222,7 +236,7 @@ def match(packed: list[bytes]) -> tuple[pd.DataFrame, pd.DataFrame]:
     lead[order] = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
     gone = ids > ids[lead]
     settled = places(ids[gone], hashes[gone], start[gone], (start + size)[gone])
-    wanted = np.zeros(len(ids), bool)
+    wanted = ~gone if b"" in packed else np.zeros(len(ids), bool)
     for side in (before, behind):
         held = np.flatnonzero(~gone & (side > 0))
         held = held[np.lexsort((ids[held], side[held]))]
@@ -235,34 +249,71 @@ def match(packed: list[bytes]) -> tuple[pd.DataFrame, pd.DataFrame]:
                                   "end": (start + size)[wanted]})
 
 
-def settle(group: pd.DataFrame) -> pd.DataFrame:
-    """Strings of the stretches in ``group`` (doc_id, text_hash, start, bytes) that an
-    earlier document has."""
-    ids, hashes, start = (group[c].to_numpy(np.int64) for c in ("doc_id", "text_hash", "start"))
+def later_strings(group: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """All strings of the stretches in ``group`` (doc_id, text_hash, start, bytes): their
+    bytes' place in ``data``, the stretch that holds them, whether another document
+    with a smaller id has them here, and ``data``."""
+    ids = group["doc_id"].to_numpy(np.int64)
     size = group["bytes"].map(len).to_numpy(np.int64)
     data = np.frombuffer(b"".join(group["bytes"]), np.uint8)
     at, count = np.cumsum(size) - size, size - LENGTH + 1
-    string, owner = ranges(at, count), np.repeat(np.arange(len(size)), count)
+    string, owner = ranges(at, count), np.repeat(np.arange(len(size), dtype=np.int32), count)
     rolling = Rolling(len(data))
     value = rolling.between(rolling.sums(data), string, string + LENGTH)
     order = np.argsort(value, kind="stable")
-    twice = np.zeros(len(value), bool)
     alike = value[order][1:] == value[order][:-1]
+    twice = np.zeros(len(value), bool)
     twice[order[1:][alike]] = twice[order[:-1][alike]] = True
-    string, owner = string[twice], owner[twice]
-    if len(string):
-        # Suffix order, to LENGTH bytes.
-        suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, LENGTH)[string])
-        _, run = np.unique(suffixes.view(f"V{LENGTH}" if (data == 0).any() else f"S{LENGTH}").reshape(-1),
-                           return_inverse=True)
-        first = np.full(run.max() + 1, np.iinfo(np.int64).max)
-        np.minimum.at(first, run, ids[owner])
-        later = ids[owner] > first[run]
-        string, owner = string[later], owner[later]
-    begin = start[owner] + string - at[owner]
+    del value, order
+    late, which = np.zeros(len(string), bool), np.flatnonzero(twice)
+    if len(which):
+        # Suffix order to LENGTH bytes, compared eight bytes at a time.
+        padded = np.append(data, np.zeros(8, np.uint8))
+        words = [np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)[string[which] + k])
+                 .view(">u8").reshape(-1) for k in (*range(0, LENGTH - 8, 8), LENGTH - 8)]
+        order = np.lexsort([ids[owner[which]], *words[::-1]])
+        new = np.ones(len(order), bool)
+        new[1:] = np.any([word[order][1:] != word[order][:-1] for word in words], axis=0)
+        # In a run the smallest id comes first: what has a larger one has an earlier match.
+        least = ids[owner[which]][order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+        late[which[order]] = ids[owner[which]][order] > least
+    return string - at[owner], owner, late, data, string
+
+
+def settle(group: pd.DataFrame) -> pd.DataFrame:
+    """Places of the strings in ``group`` that an earlier document has."""
+    offset, owner, late, _, _ = later_strings(group)
+    ids, hashes, start = (group[c].to_numpy(np.int64) for c in ("doc_id", "text_hash", "start"))
+    owner, begin = owner[late], start[owner[late]] + offset[late]
     return places(ids[owner], hashes[owner], begin, begin + LENGTH)
 
 
+def settle_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Strings of each batch (STRINGS); those with an earlier match in it come without
+    their bytes."""
+    for batch in batches:
+        for low in range(0, len(batch), 5_000):
+            group = batch[low:low + 5_000]
+            offset, owner, late, data, string = later_strings(group)
+            raw = data.tobytes()
+            found = group[["doc_id", "text_hash", "start"]].iloc[owner].reset_index(drop=True)
+            found["start"] += offset
+            found["string"] = [None if gone else raw[at:at + LENGTH] for at, gone in zip(string.tolist(), late.tolist())]
+            yield found
+
+
+def settle_crowded(stretched: DataFrame) -> DataFrame:
+    """What ``settle`` finds, for buckets with too many strings for one task."""
+    folder = workspace(stretched.sparkSession, "repeated_passages") + "/strings"
+    in_python(stretched, settle_batches, STRINGS).write.parquet(folder, compression="zstd")
+    strings = stretched.sparkSession.read.parquet(folder)
+    # A batch sends each string once for each of its first documents, however many have it.
+    least = strings.where(F.col("string").isNotNull()).groupBy("string").agg(F.min("doc_id").alias("least"))
+    later = strings.join(least, "string").where(F.col("doc_id") > F.col("least")).drop("string", "least")
+    return (strings.where(F.col("string").isNull()).drop("string").unionByName(later)
+                   .withColumn("end", F.col("start") + LENGTH).select("doc_id", "text_hash", "start", "end"))
+
+
 def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of the places in ``wanted`` (PLACES and bucket)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -279,9 +330,10 @@ def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return in_python(texts, run, "bucket long, doc_id long, text_hash long, start long, bytes binary")
 
 
-def repeated_places(docs: DataFrame, key: Column) -> DataFrame:
+def repeated_places(docs: DataFrame, key: Column, crowd_rows: int = CROWD_ROWS,
+                    group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Places (PLACES, in bytes) of ``docs`` that an earlier document has; ``key`` tells
-    rows of one doc_id apart."""
+    rows of one doc_id apart.  The limits only decide how work is dealt out."""
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     long = (docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
@@ -292,19 +344,28 @@ def repeated_places(docs: DataFrame, key: Column) -> DataFrame:
             unpack = zstandard.ZstdDecompressor()
             rows = np.concatenate([unpack_numbers(unpack.decompress(b), 4) for b in group["packed"]], axis=1)
             return pd.DataFrame(rows.T, columns=["doc_id", "text_hash", "start", "end"]).assign(bucket=SETTLED)
+        if of[0] == CROWDED:
+            unpack = zstandard.ZstdDecompressor()
+            rows = np.concatenate([unpack_numbers(unpack.decompress(b), 5) for b in group["packed"]], axis=1)
+            return pd.DataFrame(rows.T, columns=["doc_id", "text_hash", "start", "end", "bucket"])
         settled, wanted = match(list(group["packed"]))
         return pd.concat([settled.assign(bucket=SETTLED), wanted.assign(bucket=of[0])])
 
     ship_package(spark)
-    # Places settled in their batch need no company; a salt spreads them.
-    salt = F.when(F.col("bucket") == SETTLED, F.pmod(F.xxhash64("packed"), F.lit(1 << 20))).otherwise(0)
+    # These places need no company; a salt spreads them.
+    salt = F.when(F.col("bucket").isin(SETTLED, CROWDED), F.pmod(F.xxhash64("packed"), F.lit(1 << 20))).otherwise(0)
     folder = workspace(spark, "repeated_passages") + "/matches"
-    (deal(long, max(1, size // BUCKET_BYTES)).groupBy("bucket", salt.alias("salt"))
+    (deal(long, max(1, size // BUCKET_BYTES), crowd_rows).groupBy("bucket", salt.alias("salt"))
      .applyInPandas(run, f"{PLACES}, bucket long").write.parquet(folder, compression="zstd"))
     matches = spark.read.parquet(folder)
-    compared = (fetch(long, matches.where(F.col("bucket") != SETTLED)).groupBy("bucket")
-                .applyInPandas(settle, PLACES))
-    return matches.where(F.col("bucket") == SETTLED).drop("bucket").unionByName(compared)
+    open_places = matches.where(F.col("bucket") != SETTLED)
+    crowded = (open_places.groupBy("bucket").agg(F.sum(F.col("end") - F.col("start")).alias("bytes"))
+                          .where(F.col("bytes") > group_bytes).select("bucket"))
+    small = fetch(long, open_places.join(crowded, "bucket", "left_anti")).groupBy("bucket").applyInPandas(settle, PLACES)
+    found = matches.where(F.col("bucket") == SETTLED).drop("bucket").unionByName(small)
+    if crowded.isEmpty():
+        return found
+    return found.unionByName(settle_crowded(fetch(long, open_places.join(crowded, "bucket", "left_semi"))))
 
 
 def text_key(docs: DataFrame) -> Column:
