@@ -47,7 +47,9 @@ from ledgerlake.session import workspace
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 FRAME_IDS = 1 << 16
-CACHED_WORDS = 400_000
+# Runs in each half of an encoder's memory, and characters encoded at once.
+CACHED_RUNS = 500_000
+BATCH_CHARS = 1_000_000
 # offset, compressed bytes, CRC-32 of them, documents, smallest and largest doc id
 ENTRY = struct.Struct("<QIIIqq")
 TRAILER = struct.Struct("<I8s")
@@ -56,7 +58,7 @@ MANIFEST = "part int, path string, n_docs long, n_tokens long, first_id long, la
 
 
 class WordEncoder:
-    """Token ids of texts, with the ids of each distinct word looked up once.
+    """Token ids of texts, with the ids of the same word looked up once.
 
     Where a tokenizer lower-cases, drops white space and ends every word with a
     marked token, the words of a text do not influence each other.  Plain texts
@@ -73,47 +75,70 @@ class WordEncoder:
         with open(path, encoding="utf-8") as f:
             setup = json.load(f)
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in setup["added_tokens"]) or "(?!)")
-        self.words: dict[str, bytes] = {}   # ids of single words
-        self.runs: dict[str, bytes] = {}    # ids of runs between white space
+        # Ids of runs between white space: those met lately, and those met before them.
+        self.runs: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
         self.split = None
         marker = setup["model"].get("end_of_word_suffix")
         steps = [s["type"] for s in (setup.get("normalizer") or {}).get("normalizers", [])]
         first = ((setup.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
         if marker and steps == ["NFC", "Replace", "Lowercase"] and first.get("invert"):
             self.split = regex.compile(first["pattern"]["Regex"])
+            # Single words in small letters need neither the normaliser nor the pattern.
+            rest = setup["pre_tokenizer"]["pretokenizers"][1:]
+            words = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, *rest]}
+            self.by_word = Tokenizer.from_str(json.dumps(setup | {"normalizer": None, "pre_tokenizer": words}))
             vocabulary = self.tokenizer.get_vocab()
             self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends[[i for token, i in vocabulary.items() if token.endswith(marker)]] = True
 
-    def learn(self, words: list[str]) -> None:
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+    def learn(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word, from one call of the library."""
+        found = self.by_word.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, "<u4")
         cuts = np.flatnonzero(self.ends[ids]) + 1
-        raw, start = ids.tobytes(), 0
+        raw, start, known = ids.tobytes(), 0, {}
         for word, cut in zip(words, (4 * cuts).tolist(), strict=True):
-            self.words[word] = raw[start:cut]
+            known[word] = raw[start:cut]
             start = cut
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if self.split is None or not self.PLAIN.fullmatch(text) or self.special.search(text):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            return np.array(ids, "<u4").tobytes()
-        runs = text.lower().split()
-        try:
-            return b"".join([self.runs[r] for r in runs])
-        except KeyError:
-            if len(self.runs) > CACHED_WORDS:
-                self.runs.clear()
-            new = {r: self.split.findall(r) for r in set(runs) if r not in self.runs}
-            unseen = {w for words in new.values() for w in words if w not in self.words}
-            if unseen and len(self.words) > CACHED_WORDS:
-                self.words.clear()
-                unseen = {w for words in new.values() for w in words}
-            if unseen:
-                self.learn(list(unseen))
-            for r, words in new.items():
-                self.runs[r] = b"".join([self.words[w] for w in words])
-            return b"".join([self.runs[r] for r in runs])
+        return known
+
+    def recall(self, missing: set[str]) -> None:
+        """Look runs up that are not in ``self.runs``, or learn them, all together."""
+        if len(self.runs) > CACHED_RUNS:
+            # What is not met again before the next change is forgotten.
+            self.old, self.runs = self.runs, {}
+        known = missing & self.old.keys()
+        self.runs.update((run, self.old[run]) for run in known)
+        new = {run: self.split.findall(run) for run in missing - known}
+        if new:
+            ids = self.learn(list({word for words in new.values() for word in words}))
+            self.runs.update((run, b"".join([ids[word] for word in words])) for run, words in new.items())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        out, waiting, missing = [], [], set()
+        for text in texts:
+            if self.split is None or not self.PLAIN.fullmatch(text) or self.special.search(text):
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+                out.append(np.array(ids, "<u4").tobytes())
+                continue
+            runs = text.lower().split()
+            ids = list(map(self.runs.get, runs))
+            if None in ids:
+                gaps = [k for k, known in enumerate(ids) if known is None]
+                missing.update([runs[k] for k in gaps])
+                waiting.append((len(out), ids, [(k, runs[k]) for k in gaps]))
+                out.append(b"")
+            else:
+                out.append(b"".join(ids))
+        if missing:
+            self.recall(missing)
+            for at, ids, gaps in waiting:
+                for k, run in gaps:
+                    ids[k] = self.runs[run]
+                out[at] = b"".join(ids)
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -205,16 +230,20 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END
         first = last = None
         path = f"{folder}/{uuid.uuid4().hex}.ids"
         for batch in batches:
-            for doc_id, missing, text in zip(batch["doc_id"], batch["doc_id"].isna(), batch["text"]):
+            texts = batch["text"].fillna("")
+            # Equal parts of about BATCH_CHARS, whose new words are learned together.
+            part = texts.str.len().cumsum() // BATCH_CHARS
+            for _, rows in batch.assign(text=texts).groupby(part, sort=True):
                 if out is None:
                     store, name = fs.FileSystem.from_uri(path)
                     out = store.open_output_stream(name)
                     writer = FrameWriter(out)
-                tokens = encoder.encode(text or "") + end
-                doc_id = None if missing else int(doc_id)
-                writer.add(doc_id, tokens)
-                n_docs, n_tokens = n_docs + 1, n_tokens + len(tokens) // 4
-                first, last = doc_id if first is None else first, doc_id
+                encoded = encoder.encode(rows["text"].tolist())
+                for doc_id, missing, tokens in zip(rows["doc_id"], rows["doc_id"].isna(), encoded):
+                    doc_id = None if missing else int(doc_id)
+                    writer.add(doc_id, tokens + end)
+                    n_docs, n_tokens = n_docs + 1, n_tokens + len(tokens) // 4 + 1
+                    first, last = doc_id if first is None else first, doc_id
         if out is not None:
             writer.close()
             out.close()

@@ -183,7 +183,7 @@ def test_token_files_give_back_every_document(docs, spark, tmp_path):
 def test_word_encoder_equals_the_library(text):
     encoder = token_frames.WordEncoder(token_frames.TOKENIZER)
     wanted = np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-    assert encoder.encode(text) == wanted == encoder.encode(text)
+    assert encoder.encode([text, "other", text]) == [wanted, encoder.encode(["other"])[0], wanted]
 
 
 def test_near_duplicates_equal_a_plain_join(docs, spark):
