@@ -52,8 +52,10 @@ BUCKET_BYTES = 4_000_000
 BASE = 0x9E3779B97F4A7C15
 PLACES = "doc_id long, text_hash long, start long, end long"
 SETTLED, CROWDED = -1, -2
-# Strings of more bytes than this are not compared in one task.
+# Strings of more bytes than this are not compared in one task.  Larger buckets are split
+# by their pieces, into as many parts as they need, up to PARTS.
 GROUP_BYTES = 3_000_000
+PARTS = 256
 # A bucket is crowded if a batch has this many times its share of stretches for it, and more.
 CROWD, CROWD_ROWS = 4, 100
 STRINGS = "doc_id long, text_hash long, start long, string binary"
@@ -184,7 +186,9 @@ def deal(docs: DataFrame, buckets: int, crowd_rows: int = CROWD_ROWS) -> DataFra
             start, end = np.where(inside, start, 0), np.where(inside, end, 0)
             return np.where(inside, np.maximum(mix(rolling.between(sums, start, end)) >> np.uint64(40), np.uint64(1)), 0)
 
-        facts = [ids[text], hashes[text], begin[left], size, same[left] >> np.uint64(32),
+        # The size of a stretch is below 256.
+        part_of = (piece[left] >> np.uint64(48)) % np.uint64(PARTS)
+        facts = [ids[text], hashes[text], begin[left], size | part_of.astype(np.int64) << 8, same[left] >> np.uint64(32),
                  side(at - SIDE, at + PIECE), side(at, at + PIECE + SIDE)]
         cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=bucket[:1] + np.uint64(1))), len(left))
         for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
@@ -192,8 +196,8 @@ def deal(docs: DataFrame, buckets: int, crowd_rows: int = CROWD_ROWS) -> DataFra
             if high - low > CROWD * len(left) / buckets + crowd_rows:
                 # The bucket learns from an empty entry that others are not there.
                 rows.append((int(bucket[low]), b""))
-                owner = np.full(high - low, bucket[low].astype(np.int64))
-                rows.append((CROWDED, pack.compress(pack_numbers([*part[:3], part[2] + part[3], owner]))))
+                owner = bucket[low].astype(np.int64) * PARTS + (part[3] >> 8)
+                rows.append((CROWDED, pack.compress(pack_numbers([*part[:3], part[2] + (part[3] & 255), owner]))))
                 continue
             part[0] = np.diff(part[0], prepend=0)
             rows.append((int(bucket[low]), pack.compress(pack_numbers(part))))
@@ -220,13 +224,14 @@ def deal(docs: DataFrame, buckets: int, crowd_rows: int = CROWD_ROWS) -> DataFra
 
 def match(packed: list[bytes]) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Places in one bucket that an earlier document has, and places whose strings
-    must be compared."""
+    must be compared, with their part of the bucket."""
     unpack, parts = zstandard.ZstdDecompressor(), [np.zeros((7, 0), np.int64)]
     for blob in filter(None, packed):
         part = unpack_numbers(unpack.decompress(blob), 7)
         part[0] = np.cumsum(part[0])
         parts.append(part)
     ids, hashes, start, size, whole, before, behind = np.concatenate(parts, axis=1)
+    part, size = size >> 8, size & 255
     # Equal stretches agree in all three hashes and their size: 87 bits.
     key, more = whole << 24 | before, behind << 8 | np.minimum(size, 255)
     order = np.lexsort((ids, more, key))
@@ -246,7 +251,7 @@ def match(packed: list[bytes]) -> tuple[pd.DataFrame, pd.DataFrame]:
             several = ids[held[cuts]] < ids[held[last]]
             wanted[held[np.repeat(several, last - cuts + 1)]] = True
     return settled, pd.DataFrame({"doc_id": ids[wanted], "text_hash": hashes[wanted], "start": start[wanted],
-                                  "end": (start + size)[wanted]})
+                                  "end": (start + size)[wanted], "part": part[wanted]})
 
 
 def later_strings(group: pd.DataFrame) -> tuple[np.ndarray, ...]:
@@ -349,7 +354,8 @@ def repeated_places(docs: DataFrame, key: Column, crowd_rows: int = CROWD_ROWS,
             rows = np.concatenate([unpack_numbers(unpack.decompress(b), 5) for b in group["packed"]], axis=1)
             return pd.DataFrame(rows.T, columns=["doc_id", "text_hash", "start", "end", "bucket"])
         settled, wanted = match(list(group["packed"]))
-        return pd.concat([settled.assign(bucket=SETTLED), wanted.assign(bucket=of[0])])
+        wanted["bucket"] = of[0] * PARTS + wanted.pop("part")
+        return pd.concat([settled.assign(bucket=SETTLED), wanted])
 
     ship_package(spark)
     # These places need no company; a salt spreads them.
@@ -358,11 +364,18 @@ def repeated_places(docs: DataFrame, key: Column, crowd_rows: int = CROWD_ROWS,
     (deal(long, max(1, size // BUCKET_BYTES), crowd_rows).groupBy("bucket", salt.alias("salt"))
      .applyInPandas(run, f"{PLACES}, bucket long").write.parquet(folder, compression="zstd"))
     matches = spark.read.parquet(folder)
+    # From here on a bucket is one of the parts.  Those that are large by themselves hold a
+    # piece of very many texts; small ones share a group.
     open_places = matches.where(F.col("bucket") != SETTLED)
-    crowded = (open_places.groupBy("bucket").agg(F.sum(F.col("end") - F.col("start")).alias("bytes"))
-                          .where(F.col("bytes") > group_bytes).select("bucket"))
-    small = fetch(long, open_places.join(crowded, "bucket", "left_anti")).groupBy("bucket").applyInPandas(settle, PLACES)
-    found = matches.where(F.col("bucket") == SETTLED).drop("bucket").unionByName(small)
+    parts = open_places.groupBy("bucket").agg(F.sum(F.col("end") - F.col("start")).alias("bytes"))
+    whole, room = F.floor(F.col("bucket") / PARTS), F.lit(group_bytes)
+    crowded = parts.where(F.col("bytes") > room).select("bucket")
+    groups = (parts.where(F.col("bytes") <= room).groupBy(whole.alias("whole"))
+                   .agg(F.least(F.ceil(F.sum("bytes") / F.greatest(room, F.lit(1))), F.lit(PARTS)).alias("groups")))
+    small = (open_places.join(crowded, "bucket", "left_anti").withColumn("whole", whole).join(groups, "whole")
+                        .withColumn("bucket", F.col("whole") * PARTS + F.col("bucket") % F.col("groups")))
+    found = matches.where(F.col("bucket") == SETTLED).drop("bucket").unionByName(
+        fetch(long, small).groupBy("bucket").applyInPandas(settle, PLACES))
     if crowded.isEmpty():
         return found
     return found.unionByName(settle_crowded(fetch(long, open_places.join(crowded, "bucket", "left_semi"))))
