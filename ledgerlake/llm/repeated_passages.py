@@ -32,7 +32,8 @@ neither remove nor lose anything.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -55,7 +56,8 @@ SETTLED, CROWDED = -1, -2
 # Strings of more bytes than this are not compared in one task.  Larger buckets are split
 # by their pieces, into as many parts as they need, up to PARTS.
 GROUP_BYTES = 3_000_000
-PARTS = 256
+PARTS = 16
+PACKED = 5_000
 # A bucket is crowded if a batch has this many times its share of stretches for it, and more.
 CROWD, CROWD_ROWS = 4, 100
 STRINGS = "doc_id long, text_hash long, start long, string binary"
@@ -188,7 +190,7 @@ def deal(docs: DataFrame, buckets: int, crowd_rows: int = CROWD_ROWS) -> DataFra
 
         # The size of a stretch is below 256.
         part_of = (piece[left] >> np.uint64(48)) % np.uint64(PARTS)
-        facts = [ids[text], hashes[text], begin[left], size | part_of.astype(np.int64) << 8, same[left] >> np.uint64(32),
+        facts = [ids[text], hashes[text], begin[left], size | part_of.astype(np.int64) << 8, same[left] >> np.uint64(40),
                  side(at - SIDE, at + PIECE), side(at, at + PIECE + SIDE)]
         cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=bucket[:1] + np.uint64(1))), len(left))
         for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
@@ -232,7 +234,7 @@ def match(packed: list[bytes]) -> tuple[pd.DataFrame, pd.DataFrame]:
         parts.append(part)
     ids, hashes, start, size, whole, before, behind = np.concatenate(parts, axis=1)
     part, size = size >> 8, size & 255
-    # Equal stretches agree in all three hashes and their size: 87 bits.
+    # Equal stretches agree in all three hashes and their size: 79 bits.
     key, more = whole << 24 | before, behind << 8 | np.minimum(size, 255)
     order = np.lexsort((ids, more, key))
     head = np.ones(len(order), bool)
@@ -286,7 +288,8 @@ def later_strings(group: pd.DataFrame) -> tuple[np.ndarray, ...]:
 
 
 def settle(group: pd.DataFrame) -> pd.DataFrame:
-    """Places of the strings in ``group`` that an earlier document has."""
+    """Places of the strings in ``group`` (packed stretches) that an earlier document has."""
+    group = unpack_places(group["packed"])
     offset, owner, late, _, _ = later_strings(group)
     ids, hashes, start = (group[c].to_numpy(np.int64) for c in ("doc_id", "text_hash", "start"))
     owner, begin = owner[late], start[owner[late]] + offset[late]
@@ -294,11 +297,11 @@ def settle(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def settle_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Strings of each batch (STRINGS); those with an earlier match in it come without
-    their bytes."""
+    """Strings of packed stretches (STRINGS); those with an earlier match in the same pack
+    come without their bytes."""
     for batch in batches:
-        for low in range(0, len(batch), 5_000):
-            group = batch[low:low + 5_000]
+        for packed in batch["packed"]:
+            group = unpack_places([packed])
             offset, owner, late, data, string = later_strings(group)
             raw = data.tobytes()
             found = group[["doc_id", "text_hash", "start"]].iloc[owner].reset_index(drop=True)
@@ -319,20 +322,43 @@ def settle_crowded(stretched: DataFrame) -> DataFrame:
                    .withColumn("end", F.col("start") + LENGTH).select("doc_id", "text_hash", "start", "end"))
 
 
+def pack_places(rows: list[tuple[int, int, int, bytes]], pack: zstandard.ZstdCompressor) -> bytes:
+    """(doc_id, text_hash, start, bytes) of some stretches in little space."""
+    ids, hashes, start, found = zip(*rows)
+    numbers = pack_numbers([np.array(c, np.int64) for c in (ids, hashes, start, list(map(len, found)))])
+    return pack.compress(len(rows).to_bytes(8, "little") + numbers + b"".join(found))
+
+
+def unpack_places(packed: Iterable[bytes]) -> pd.DataFrame:
+    unpack, parts = zstandard.ZstdDecompressor(), []
+    for blob in packed:
+        raw = unpack.decompress(blob)
+        upto = 8 + 32 * int.from_bytes(raw[:8], "little")
+        ids, hashes, start, size = unpack_numbers(raw[8:upto], 4)
+        ends = (upto + np.cumsum(size)).tolist()
+        parts.append(pd.DataFrame({"doc_id": ids, "text_hash": hashes, "start": start,
+                                   "bytes": [raw[a:b] for a, b in zip([upto, *ends], ends)]}))
+    return pd.concat(parts, ignore_index=True)
+
+
 def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes of the places in ``wanted`` (PLACES and bucket)."""
+    """The bytes of the places in ``wanted`` (PLACES and bucket), packed by bucket."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            rows = []
+            rows = defaultdict(list)
             for doc_id, text_hash, text, spots in zip(*(batch[c] for c in ("doc_id", "text_hash", "text", "spots"))):
                 raw = text.encode("utf-8", "surrogatepass")
-                rows += [(s["bucket"], doc_id, text_hash, s["start"], raw[s["start"]:s["end"]]) for s in spots]
-            yield pd.DataFrame(rows, columns=["bucket", "doc_id", "text_hash", "start", "bytes"])
+                for s in spots:
+                    rows[s["bucket"]].append((doc_id, text_hash, s["start"], raw[s["start"]:s["end"]]))
+            # Long lists are cut, so that no entry is too large to work on.
+            yield pd.DataFrame([(bucket, pack_places(found[k:k + PACKED], pack)) for bucket, found in rows.items()
+                                for k in range(0, len(found), PACKED)], columns=["bucket", "packed"])
 
     spots = wanted.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("bucket", "start", "end")).alias("spots"))
     # Rows that are equal in both have equal places, which need to be fetched once.
     texts = docs.join(spots, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "spots")
-    return in_python(texts, run, "bucket long, doc_id long, text_hash long, start long, bytes binary")
+    return in_python(texts, run, "bucket long, packed binary")
 
 
 def repeated_places(docs: DataFrame, key: Column, crowd_rows: int = CROWD_ROWS,

@@ -5,11 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pandas as pd
 import pytest
-from pyspark.sql import functions as F
+import zstandard
 
 from ledgerlake.llm import repeated_passages
-from ledgerlake.llm.repeated_passages import CROWD_ROWS, GROUP_BYTES, LENGTH
+from ledgerlake.llm.repeated_passages import CROWD_ROWS, GROUP_BYTES, LENGTH, pack_places
 
 
 def made_up_texts():
@@ -63,10 +64,9 @@ def test_passages_equal_a_search_of_every_string(spark, tmp_path, monkeypatch, c
     assert sorted(map(tuple, found.collect()), key=str) == sorted(plain_cuts(rows), key=str)
 
 
-def test_a_crowded_string_leaves_each_batch_once(spark):
-    """However many documents hold a string, one row a batch goes on for it."""
+def test_a_crowded_string_leaves_each_pack_once():
+    """However many documents hold a string, one row a pack goes on for it."""
     text = b"".join(bytes([97 + k % 7, 97 + k % 11]) for k in range(30))
-    rows = spark.range(400).select(F.col("id").alias("doc_id"), F.lit(0).cast("long").alias("text_hash"),
-                                   F.lit(0).cast("long").alias("start"), F.lit(text).alias("bytes"))
-    batch = next(repeated_passages.settle_batches(iter([rows.toPandas()])))
-    assert batch["string"].notna().sum() == len(text) - LENGTH + 1
+    packed = pack_places([(i, 0, 0, text) for i in range(400)], zstandard.ZstdCompressor())
+    strings = next(repeated_passages.settle_batches(iter([pd.DataFrame({"packed": [packed]})])))
+    assert strings["string"].notna().sum() == len(text) - LENGTH + 1
