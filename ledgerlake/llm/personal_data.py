@@ -24,6 +24,7 @@ reaches ``MIN_SEEDS`` seeds, only known forms are reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -36,12 +37,16 @@ from ledgerlake.llm.common import documents, in_python
 from ledgerlake.session import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Characters that a match can begin with, and the form.  A form that matches within a run
+# of these matches from the run's start as well.
+EMAIL = r"A-Za-z0-9._%+-", r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
+IP = r"0-9", r"[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# An identifier without a known form: a run with at least four digits.
-UNKNOWN = re.compile(r"[A-Za-z0-9@._+-]*[0-9](?:[A-Za-z@._+-]*[0-9]){3}[A-Za-z0-9@_+-]*")
+# An identifier without a known form: a run with at least four digits, up to a full stop
+# behind the last one.
+UNKNOWN = re.compile(r"[A-Za-z0-9@._+-]+")
+TO_LAST_DIGIT = re.compile(r"[0-9][^0-9.]*(?=[^0-9]*\Z)")
 # After patterns of cards and phones, a number may go on behind spaces and brackets.
 NUMBER = re.compile(r"(?<![A-Za-z0-9@._+-])\(?[0-9]+(?:[\x20().-]{1,2}[0-9]{2,})*")
 # After patterns of addresses, names joined by signs count without digits as well.
@@ -63,14 +68,35 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+class Form:
+    """Finds the leftmost matches that do not overlap, as ``finditer`` does, in time that
+    grows with the text: it starts at the beginning of runs and behind the last match."""
+
+    def __init__(self, first: str, pattern: str):
+        self.here, self.next = re.compile(pattern), re.compile(f"(?<![{first}]){pattern}")
+
+    def find(self, text: str) -> Iterator[re.Match]:
+        at = 0
+        while match := self.here.match(text, at) or self.next.search(text, at):
+            yield match
+            at = match.end()
+
+
+FIND_EMAIL, FIND_IP = Form(*EMAIL), Form(*IP)
+
+
+def in_byte(part: str) -> bool:
+    digits = part.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def known_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every known form, sorted."""
     out = []
     if "@" in text:
-        out += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+        out += [(m.start(), 0, m.end()) for m in FIND_EMAIL.find(text)]
     if DIGIT.search(text):
-        out += [(m.start(), 1, m.end()) for m in IP.finditer(text)
-                if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))]
+        out += [(m.start(), 1, m.end()) for m in FIND_IP.find(text) if all(map(in_byte, m[0].split(".")))]
         for m in CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 14 <= len(digits) <= 19 and passes_luhn(digits):
@@ -83,29 +109,46 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 def context(text: str, start: int) -> str:
     """The pattern of a place: the last words before it on its line."""
-    line = text[max(text.rfind("\n", 0, start) + 1, start - 200):start]
-    return " ".join(line.lower().split()[-CONTEXT_WORDS:])
+    size = 200
+    while True:
+        low = max(0, start - size)
+        line = text.rfind("\n", low, start) + 1
+        words = text[max(low, line):start].lower().split()
+        # The first word may be cut where the line goes on before it.
+        if line or not low or len(words) > CONTEXT_WORDS:
+            return " ".join(words[-CONTEXT_WORDS:])
+        size *= 4
+
+
+def digit_runs(text: str) -> list[tuple[int, int]]:
+    """Identifiers without a known form."""
+    return [(m.start(), m.start() + TO_LAST_DIGIT.search(m[0]).end()) for m in UNKNOWN.finditer(text)
+            if len(DIGIT.findall(m[0])) >= 4]
 
 
 def unknown_spans(text: str, wanted: dict[str, set[int]]) -> list[tuple[int, int, str]]:
     """(start, end, pattern) of identifiers without a known form directly after a
     pattern; ``wanted`` has the kinds of each pattern's seeds."""
     digits = DIGIT.search(text)
-    runs = [m.span() for m in UNKNOWN.finditer(text)] if digits else []
-    known = [(a, b) for a, _, b in known_spans(text)]
+    runs = digit_runs(text) if digits else []
+    starts = [start for start, _ in runs]
+    taken = bytearray(len(text))
+    for start, _, end in known_spans(text):
+        taken[start:end] = b"\1" * (end - start)
     out: list[tuple[int, int, str]] = []
 
     def add(start: int, end: int, kinds: set[int]) -> None:
-        if not any(a < end and start < b for a, b in known):
+        if taken.find(1, start, end) < 0:
             pattern = context(text, start)
             if wanted.get(pattern, set()) & kinds:
                 out.append((start, end, pattern))
-                known.append((start, end))
+                taken[start:end] = b"\1" * (end - start)
 
     for m in NUMBER.finditer(text) if digits else ():
         if 4 <= sum(c.isdigit() for c in m[0]) <= 19:
             # The last part may have letters.
-            add(m.start(), max([m.end(), *(b for a, b in runs if m.start() <= a < m.end())]), {2, 3})
+            inside = runs[bisect_left(starts, m.start()):bisect_left(starts, m.end())]
+            add(m.start(), max([m.end(), *(end for _, end in inside)]), {2, 3})
     for start, end in runs:
         add(start, end, {0, 1, 2, 3})
     for m in HANDLE.finditer(text):
