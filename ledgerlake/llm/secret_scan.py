@@ -7,14 +7,15 @@ run of key characters with a digit is tested as follows:
 
 * its encoding is inferred from its characters (hexadecimal, base 32, letters
   and digits, base 64);
-* three tests must not contradict randomness over that alphabet: chi-squared
-  for even use of the symbols, runs above and below the middle of the alphabet,
-  and correlation between neighbours;
-* names and numbers glued together change between small letters, capitals and
-  digits about once in a word.  The chance that such a string changes as often
-  as this one (a Chernoff bound, so short strings need clearer evidence) is its
-  p-value.  Within each band of lengths, the Benjamini-Hochberg procedure picks
-  the strings to report, so that few of them are names.
+* three tests measure how even its use of that alphabet is (chi-squared), how often
+  it runs from one part of the alphabet into another, and how far neighbours are
+  correlated.  None of them may contradict a random draw;
+* names and numbers glued together repeat letters, stay in a part of the alphabet and
+  have correlated neighbours.  How far such strings stray in the three tests is known
+  for each encoding, so the tests together give the chance that a name looks as random
+  as this string: its p-value.  The same deviation says less about a short string;
+* within each band of lengths, the Benjamini-Hochberg procedure picks the strings to
+  report, so that few of them are names.
 
 All of it is column expressions.  Java's regular expressions give matches but no
 positions; these follow from the lengths of the matches and of the text between.
@@ -25,6 +26,8 @@ points, the end exclusive; repeated rows give the same result each.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,20 +41,22 @@ FORMS = (
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}"
-# name, characters, in order of choice
+CAPITALS, SMALL, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+# Parts of each alphabet, in order of choice; then what names and numbers score in the
+# tests (share of equal pairs, changes of part, correlation) as mean and spread of one
+# character, and the spread of the three together.
 ENCODINGS = (
-    ("base16", "0123456789abcdef"),
-    ("base16", "0123456789ABCDEF"),
-    ("base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-    ("base62", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"),
-    ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"),
+    ((DIGITS, "abcdef"), ((0.130, 0.19), (0.077, 0.35), (0.593, 0.79), 2.42)),
+    ((DIGITS, "ABCDEF"), ((0.130, 0.19), (0.077, 0.35), (0.593, 0.79), 2.42)),
+    (("ABCDEFGHIJKLM", "NOPQRSTUVWXYZ234567"), ((0.066, 0.11), (0.401, 0.70), (0.475, 0.98), 2.24)),
+    ((CAPITALS, SMALL, DIGITS), ((0.056, 0.11), (0.173, 0.84), (0.587, 1.53), 2.47)),
+    ((CAPITALS, SMALL, DIGITS, "+/-_"), ((0.062, 0.10), (0.330, 0.85), (0.425, 1.70), 2.09)),
 )
-# How often letters of names and numbers change between small, capital and digit.
-NAME_CHANGES = 0.15
 # Least |z| at which one of the three tests contradicts randomness (p about 0.001).
 CONTRADICTION = 3.3
 FALSE_DISCOVERIES = 0.01
 BANDS = (24, 32, 48, 64)
+MOST_EVIDENCE = 3_000
 
 
 def spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
@@ -78,34 +83,48 @@ def total(values: Column, term) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda a, v: a + term(v))
 
 
+def by_encoding(found: Column, value) -> Column:
+    """``value`` (of an entry of ENCODINGS) for the first alphabet that has all characters."""
+    return F.coalesce(*[F.when(found.rlike(f"^[{''.join(entry[0])}]+$"), value(entry)) for entry in ENCODINGS[:-1]],
+                      value(ENCODINGS[-1]))
+
+
 def randomness(found: Column) -> Column:
-    """Struct of ``plausible`` (no test contradicts randomness over the inferred
-    alphabet) and ``p`` (chance that a name looks so)."""
+    """Struct of ``plausible`` (no test contradicts randomness over the inferred alphabet)
+    and ``evidence``: minus 100 times the decimal logarithm of the p-value, rounded down."""
     letters = F.split(found, "")
-    n = F.length(found)
-    alphabet = F.coalesce(*[F.when(found.rlike(f"^[{chars}]+$"), F.lit(chars)) for _, chars in ENCODINGS[:-1]],
-                          F.lit(ENCODINGS[-1][1]))
+    n = F.length(found).cast("double")
+    alphabet = by_encoding(found, lambda e: F.lit("".join(e[0])))
+    parts = by_encoding(found, lambda e: F.lit("".join(str(k) * len(part) for k, part in enumerate(e[0]))))
+    # For each part of the alphabet, the chance that a random character lies in it, squared.
+    staying = by_encoding(found, lambda e: F.lit(sum(len(p) ** 2 for p in e[0]) / len("".join(e[0])) ** 2))
     size = F.length(alphabet)
     counts = F.transform(F.array_distinct(letters), lambda c: F.size(F.filter(letters, lambda x: x == c)))
-    chi = total(counts, lambda c: c * c) * size / n - n
-    chi_z = (chi - (size - 1)) / F.sqrt(2.0 * (size - 1) * (n - 1) / n)
+    squares = total(counts, lambda c: c * c)
+    chi_z = (squares * size / n - n - (size - 1)) / F.sqrt(2.0 * (size - 1) * (n - 1) / n)
     codes = F.transform(letters, lambda c: F.instr(alphabet, c) - (size + 1) / 2)
-    pairs = F.zip_with(F.slice(codes, 1, n - 1), F.slice(codes, 2, n - 1),
-                       lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    high = total(codes, lambda v: F.when(v > 0, 1.0).otherwise(0.0))
-    mixed = 2.0 * high * (n - high)
-    runs = 1 + total(pairs, lambda p: F.when((p["a"] > 0) != (p["b"] > 0), 1.0).otherwise(0.0))
-    runs_z = (runs - 1 - mixed / n) / F.sqrt(F.greatest(mixed * (mixed - n) / (n * n * (n - 1.0)), F.lit(1e-9)))
-    serial_z = total(pairs, lambda p: p["a"] * p["b"]) / F.greatest(total(codes, lambda v: v * v), F.lit(1e-9)) * F.sqrt(n)
-    plausible = F.greatest(F.abs(chi_z), F.abs(runs_z), F.abs(serial_z)) < CONTRADICTION
-    kinds = F.split(F.translate(F.regexp_replace(F.regexp_replace(F.regexp_replace(
-        found, "[0-9]", "#"), "[a-z]", "a"), "[A-Z]", "A"), "+/-_", ""), "")
-    changes = total(F.zip_with(F.slice(kinds, 1, F.size(kinds) - 1), F.slice(kinds, 2, F.size(kinds) - 1),
-                               lambda a, b: a != b), lambda d: d.cast("double"))
-    share = F.least(changes / (n - 1), F.lit(0.999))
-    q = F.lit(NAME_CHANGES)
-    bound = F.exp(-(n - 1) * (share * F.log(share / q) + (1 - share) * F.log((1 - share) / (1 - q))))
-    return F.struct(plausible.alias("plausible"), F.when(share > q, bound).otherwise(1.0).alias("p"))
+    kinds = F.split(F.call_function("translate", found, alphabet, parts), "")
+
+    def neighbours(values: Column, term) -> Column:
+        return F.aggregate(F.zip_with(F.slice(values, 1, F.size(values) - 1), F.slice(values, 2, F.size(values) - 1), term),
+                           F.lit(0.0), lambda a, v: a + v)
+
+    changes = neighbours(kinds, lambda a, b: (a != b).cast("double")) / (n - 1)
+    changes_z = (changes - (1 - staying)) * F.sqrt((n - 1) / (staying * (1 - staying)))
+    serial = neighbours(codes, lambda a, b: (a * b).cast("double")) / F.greatest(
+        total(codes, lambda v: v * v), F.lit(1e-9))
+    # Keys that people make up change more often than chance would: only few changes count.
+    plausible = F.greatest(F.abs(chi_z), -changes_z, F.abs(serial * F.sqrt(n))) < CONTRADICTION
+
+    def unlike_names(entry) -> Column:
+        (pairs, a), (change, b), (link, c), together = entry[1]
+        equal = (squares - n) / (n * (n - 1))
+        return ((pairs - equal) / a + (changes - change) / b + (link - serial) / c) * F.sqrt(n) / together
+
+    z = F.greatest(by_encoding(found, unlike_names), F.lit(0.0))
+    # The upper tail of the normal distribution, to about a hundredth.
+    evidence = (0.717 * z + 0.416 * z * z + math.log(2)) * (100 / math.log(10))
+    return F.struct(plausible.alias("plausible"), F.least(F.floor(evidence), F.lit(MOST_EVIDENCE)).cast("int").alias("evidence"))
 
 
 def band(length: Column) -> Column:
@@ -115,22 +134,22 @@ def band(length: Column) -> Column:
     return out
 
 
-def limits(tested: DataFrame) -> list[float]:
-    """The largest p-value to report in each band of lengths.
+def limits(tested: DataFrame) -> list[int]:
+    """The least evidence to report in each band of lengths.
 
-    p-values depend on the length and the number of changes alone, so there are
-    few different ones, however many strings were tested.
+    Evidence has at most ``MOST_EVIDENCE`` steps, so there are few different values,
+    however many strings were tested.
     """
     seen = (tested.select(F.explode("tested").alias("t"))
-                  .groupBy(band(F.col("t.end") - F.col("t.start")).alias("band"), F.round("t.p", 9).alias("p"))
+                  .groupBy(band(F.col("t.end") - F.col("t.start")).alias("band"), F.col("t.evidence").alias("evidence"))
                   .agg(F.count(F.lit(1)).alias("n")).collect())
     out = []
     for k in range(len(BANDS) + 1):
-        ranked = sorted((r["p"], r["n"]) for r in seen if r["band"] == k)
-        m, upto, limit = sum(n for _, n in ranked), 0, -1.0
-        for p, n in ranked:
+        ranked = sorted(((r["evidence"], r["n"]) for r in seen if r["band"] == k), reverse=True)
+        m, upto, limit = sum(n for _, n in ranked), 0, MOST_EVIDENCE + 1
+        for evidence, n in ranked:
             upto += n
-            limit = p if p <= FALSE_DISCOVERIES * upto / m else limit
+            limit = evidence if 10 ** (-evidence / 100) <= FALSE_DISCOVERIES * upto / m else limit
         out.append(limit)
     return out
 
@@ -152,11 +171,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     tested = F.transform(unknown, lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end"),
                                                      randomness(r["found"]).alias("r")))
     flat = F.transform(tested, lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"),
-                                                  t["r"]["plausible"].alias("plausible"), t["r"]["p"].alias("p")))
+                                                  t["r"]["plausible"].alias("plausible"), t["r"]["evidence"].alias("evidence")))
     judged = cut_lineage(based.select("doc_id", "base", flat.alias("tested")))
-    most = F.array(*[F.lit(limit) for limit in limits(judged)])
+    least = F.array(*[F.lit(limit) for limit in limits(judged)])
     chosen = F.filter("tested", lambda t: t["plausible"]
-                      & (F.round(t["p"], 9) <= F.get(most, band(t["end"] - t["start"]))))
+                      & (t["evidence"] >= F.get(least, band(t["end"] - t["start"]))))
     extra = F.transform(chosen, lambda s: F.struct(s["start"].alias("start"), F.lit(len(FORMS)).alias("order"),
                                                    F.lit("random").alias("kind"), s["end"].alias("end")))
     return judged.select("doc_id", "base", F.array_sort(F.concat("base", extra)).alias("found"))
