@@ -2,14 +2,13 @@
 
 Each source's words are packed into blocks of a fixed length.  A mix takes as
 many blocks of a source as its target asks for, dealt at random over output
-shards of equal length:
+shards of about equal length:
 
 1. *targets*: sources share the size of the corpus by weight; a source stops
    at ``max_repeats`` times its own size and the excess goes to the others;
-2. *draw*: every output position draws one stratum of the unit interval, which
-   names its source.  The strata are dealt by a random permutation, so the
-   counts of a shard are multinomial given the totals, and the totals are
-   exact to one block;
+2. *draw*: every block that a source supplies draws its shard.  So the counts of a
+   source over the shards are multinomial, while their total is its target, exact to
+   one block;
 3. *slots*: the n-th block that a source supplies is looked up through that
    source's own pseudorandom permutation of block numbers, so no block is
    taken again before all blocks of the source were taken;
@@ -97,22 +96,23 @@ def pack(sized: DataFrame, rows: int, block_words: int = BLOCK_WORDS) -> DataFra
 
 def draw_counts(spark: SparkSession, sources: DataFrame, total: int, seed: int,
                 shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
-    """Blocks of each source in each output shard: (shard, source, n).
+    """Blocks of each source in each output shard: (shard, source, n), multinomial for
+    each source.
 
-    ``sources`` gives ``stratum``, the first of the source's ``n_slots``
-    strata out of ``total``.
+    ``sources`` gives ``stratum``, the first of the source's ``n_slots`` numbers out of
+    ``total``.  The numbers are made and drawn in many tasks, whatever their source.
     """
-    drawn = (spark.range(total).withColumnRenamed("id", "position")
-                  .withColumn("u", permuted(F.col("position"), F.lit(max(1, total)), F.xxhash64(F.lit(seed))))
-                  .withColumn("cell", F.floor(F.col("u") / shard_blocks)))
+    shards = max(1, round(total / shard_blocks))
+    drawn = spark.range(total).select(
+        F.col("id").alias("number"), F.floor(F.col("id") / shard_blocks).alias("cell"),
+        F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(shards)).alias("shard"))
     last = F.col("stratum") + F.col("n_slots") - 1
     cells = (sources.where("n_slots > 0")
                     .select("source", "stratum", last.alias("last"),
                             F.explode(F.sequence(F.floor(F.col("stratum") / shard_blocks),
                                                  F.floor(last / shard_blocks))).alias("cell")))
-    return (drawn.join(cells, "cell").where("u between stratum and last")
-                 .groupBy(F.floor(F.col("position") / shard_blocks).alias("shard"), "source")
-                 .agg(F.count(F.lit(1)).alias("n")))
+    return (drawn.join(cells, "cell").where("number between stratum and last")
+                 .groupBy("shard", "source").agg(F.count(F.lit(1)).alias("n")))
 
 
 def slots(counts: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
@@ -179,15 +179,17 @@ def _on_row(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def mix_report(docs: DataFrame, **options) -> DataFrame:
-    """Per document: its size, its source's size and target, and the words of
-    it that the mix takes (repeats counted)."""
+    """Per document: its size, its source's size and target, the words of it that the mix
+    takes (repeats counted), its source, and the output shards that take them."""
     packed, sources, pieces = plan_mix(docs, **options)
     taken = (pieces.groupBy(F.col("source").alias("_source"), F.col("first").alias("_first"))
-                   .agg(F.sum(F.col("n_words") * F.col("times")).alias("_taken")))
+                   .agg(F.sum(F.col("n_words") * F.col("times")).alias("_taken"),
+                        F.array_sort(F.array_distinct(F.flatten(F.collect_list("shards")))).alias("shards")))
     known = sources.select(F.col("source").alias("_of"), "source_size", "target")
     return (_on_row(packed, taken).join(known, F.col("source").eqNullSafe(F.col("_of")))
             .select("doc_id", "size", "source_size", "target",
-                    F.coalesce(F.col("_taken"), F.lit(0)).alias("taken"), "source"))
+                    F.coalesce(F.col("_taken"), F.lit(0)).alias("taken"), "source",
+                    F.coalesce("shards", F.array().cast("array<long>")).alias("shards")))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
@@ -218,8 +220,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     each = joined.withColumn("_time", F.explode(F.sequence(F.lit(1).cast("long"), times)))
     here = F.filter("_parts", lambda p: p["times"] >= F.col("_time"))
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    cut = F.concat_ws("", F.flatten(F.transform(
-        "_here", lambda p: F.slice(words, (p["from_word"] + 1).cast("int"), p["n_words"].cast("int")))))
+    # As an element of an array, the words are found once for all parts of a text.
+    cut = F.get(F.transform(F.array(words), lambda found: F.concat_ws("", F.flatten(F.transform(
+        "_here", lambda p: F.slice(found, (p["from_word"] + 1).cast("int"), p["n_words"].cast("int")))))), F.lit(0))
     whole = F.aggregate("_here", F.lit(0).cast("long"), lambda a, p: a + p["n_words"]) == F.col("_size")
     each = each.withColumn("_here", here).withColumn("text", F.when(whole, F.col("text")).otherwise(cut))
     if "n_chars" in docs.columns:
