@@ -32,13 +32,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import documents, in_python
 from ledgerlake.tables import read_table
 
 MAX_EXAMPLES = 5_000
+MAX_EXAMPLE_BYTES = 32 << 20
 CHAIN = 64
 # A mark needs this many toxic documents, and to be so much likelier there.
 MIN_DOCUMENTS = 5
@@ -216,13 +217,16 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Model | None:
-    """Fit on the labelled documents that are not held out."""
+    """Fit on the labelled documents that are not held out: at most ``max_examples``, and
+    no more than ``MAX_EXAMPLE_BYTES`` of text, picked by hash."""
     known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
                    .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-                .select("text", "toxic", F.xxhash64("doc_id", "text").alias("order"))
-                .orderBy("order").limit(max_examples).collect())
+    examples = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+                    .select("text", "toxic", F.xxhash64("doc_id", "text").alias("order"))
+                    .orderBy("order").limit(max_examples))
+    so_far = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.orderBy("order"))
+    rows = examples.withColumn("bytes", so_far).where(F.col("bytes") <= MAX_EXAMPLE_BYTES).drop("bytes").collect()
     return fit([r["text"] or "" for r in rows], np.array([int(r["toxic"] > 0) for r in rows], np.int64))
 
 
@@ -243,7 +247,9 @@ def toxic_spans(text: str, likely: np.ndarray) -> list[dict[str, int]]:
 
 
 def score_texts(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``docs`` with ``toxicity`` and ``toxic_spans`` (code points, end exclusive)."""
+    """``docs`` with ``toxicity`` and ``toxic_spans`` (code points, end exclusive), which
+    take the place of columns with these names."""
+    docs = docs.drop("toxicity", "toxic_spans")
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -262,6 +268,14 @@ def score_texts(docs: DataFrame, model: Model | None) -> DataFrame:
     return in_python(docs, run, f"{fields}, toxicity double, toxic_spans array<struct<start:int,end:int>>")
 
 
+def without_toxic(docs: DataFrame, model: Model | None) -> DataFrame:
+    """The rows of ``docs`` that are more likely clean than toxic, with all their columns."""
+    own = {name: f"_own_{name}" for name in ("toxicity", "toxic_spans") if name in docs.columns}
+    clean = score_texts(docs.withColumnsRenamed(own), model).where(F.col("toxicity") < 0.5)
+    return (clean.drop("toxicity", "toxic_spans").withColumnsRenamed({own[name]: name for name in own})
+                 .select(*docs.columns))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of the others."""
     docs = documents(spark, data_dir, "doc_id", "text")
