@@ -4,12 +4,15 @@ Each stage is a function of (spark, docs, data_dir) that returns a DataFrame.  I
 result is written as Parquet and read again as the next stage's ``docs``, so a
 lost executor costs one stage at most.  All stages but the last return the columns
 of ``documents``; the last returns where each document's token ids lie.
+
+NULL texts count as empty: they are clean, and the mix, which counts words, leaves them
+out.  Of repeated rows one stays, as of other near duplicates.  An empty table passes all
+stages and gives no rows.  Further columns of the documents stay up to the last stage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake.llm import contamination, mixing, near_duplicates, token_frames, toxicity
 from ledgerlake.session import workspace
@@ -19,7 +22,7 @@ from ledgerlake.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
     model = toxicity.fit_on(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.score_texts(docs, model).where(F.col("toxicity") < 0.5).select(*docs.columns)
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
