@@ -48,7 +48,7 @@ def load_for_purge(spark: SparkSession, stage_dir: str, table_dir: str) -> DataF
         load = uuid.uuid4().hex
         rows = read_feed_files(spark, [os.path.join(stage_dir, row["path"]) for row in waiting])
         rows.withColumn("load_id", F.lit(load)).write.mode("append").partitionBy("load_id").parquet(f"{table_dir}/rows")
-        written = spark.read.schema(f"file_name string, _corrupt string, load_id string").parquet(f"{table_dir}/rows")
+        written = spark.read.schema("file_name string, _corrupt string, load_id string").parquet(f"{table_dir}/rows")
         counts = (written.where(F.col("load_id") == load).groupBy("file_name")
                          .agg(F.count(F.lit(1)).alias("rows"), F.count("_corrupt").alias("bad")))
         names = spark.createDataFrame([(row["file_name"],) for row in waiting], "file_name string")
