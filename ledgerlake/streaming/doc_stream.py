@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.plans.order_docs import ITEM_COLUMNS, flatten_items, parse_docs
+from ledgerlake.streaming.micro_batches import in_batches
 from ledgerlake.tables import read_if_written
 
 DOC_SCHEMA = "doc_id bigint, received_at timestamp, body string"
@@ -20,13 +21,10 @@ ITEM_SCHEMA = ("doc_id bigint, item_index int, order_id bigint, customer_id bigi
 
 
 def run_doc_stream(spark: SparkSession, docs_dir: str, checkpoint_dir: str, out_dir: str,
-                   max_files_per_trigger: int | None = 1) -> DataFrame:
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Parse every document file available now into items and quarantine,
     one replay-safe folder per micro-batch; returns all items so far."""
-    reader = spark.readStream.schema(DOC_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    docs = reader.parquet(docs_dir)
+    docs = in_batches(spark.readStream.schema(DOC_SCHEMA), max_files_per_trigger).parquet(docs_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_docs(batch).cache()

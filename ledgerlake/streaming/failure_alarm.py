@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.streaming.micro_batches import in_batches, start_stateful
 from ledgerlake.tables import read_if_written
 
 WINDOW_SECONDS = 300
@@ -41,31 +42,29 @@ def alarm_counts(events: DataFrame, lateness_minutes: int = 10, watermark: str =
 
 
 def run_failure_alarm_stream(spark: SparkSession, events_dir: str, schema: str, checkpoint_dir: str,
-                             out_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+                             out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the alarm over every event file available now; returns the alarm
-    table (latest count per step and window)."""
+    table (latest count per step and window).  Files must have modification times in
+    the order of their events' logged_at."""
     counts = alarm_counts(_events(spark, events_dir, schema, max_files_per_trigger))
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
               .parquet(f"{out_dir}/updates/batch_id={batch_id:012d}"))
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(write_updates)
-             .option("checkpointLocation", f"{checkpoint_dir}/table").trigger(availableNow=True).start())
+    query = start_stateful(spark, counts.writeStream.outputMode("update").foreachBatch(write_updates)
+                           .option("checkpointLocation", f"{checkpoint_dir}/table").trigger(availableNow=True))
     query.awaitTermination()
     emitted = alarm_counts(_events(spark, events_dir, schema, max_files_per_trigger))
-    alarms = (emitted.writeStream.outputMode("append").format("parquet")
-              .option("path", f"{out_dir}/emitted").option("checkpointLocation", f"{checkpoint_dir}/emitted")
-              .trigger(availableNow=True).start())
+    alarms = start_stateful(spark, emitted.writeStream.outputMode("append").format("parquet")
+                            .option("path", f"{out_dir}/emitted")
+                            .option("checkpointLocation", f"{checkpoint_dir}/emitted").trigger(availableNow=True))
     alarms.awaitTermination()
     return latest_alarms(spark, out_dir)
 
 
 def _events(spark: SparkSession, events_dir: str, schema: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(events_dir)
+    return in_batches(spark.readStream.schema(schema), max_files_per_trigger).parquet(events_dir)
 
 
 def latest_alarms(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from ledgerlake.plans.staged import merge_files, read_feed_files
+from ledgerlake.streaming.failure_alarm import run_failure_alarm_stream
 from ledgerlake.streaming.feed_ingest import run_feed_stream
 from ledgerlake.streaming.versioned_table import ChangeLogTable
 
@@ -60,3 +61,22 @@ def test_stream_with_restarts_equals_batch_merge(spark, tmp_path):
     ChangeLogTable(spark, table, "order_id").compact()
     assert_same_rows(ChangeLogTable(spark, table, "order_id").current().select(*got.columns),
                      expected.toPandas())
+
+
+def test_alarm_takes_many_small_files_in_one_micro_batch(spark, tmp_path):
+    schema = "run_id string, step string, status string, started_at timestamp, logged_at timestamp"
+    source, watch, out = (str(tmp_path / d) for d in ("source", "watch", "out"))
+    os.makedirs(watch)
+    for i in range(6):
+        at = dt.datetime(2024, 1, 1, i)
+        rows = [(f"r{i}", "load", "failure", at, at + dt.timedelta(minutes=m)) for m in (1, 2)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{source}/{i}")
+        part = next(f for f in os.listdir(f"{source}/{i}") if f.endswith(".parquet"))
+        os.rename(f"{source}/{i}/{part}", f"{watch}/{i}.parquet")
+        os.utime(f"{watch}/{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    got = run_failure_alarm_stream(spark, watch, schema, str(tmp_path / "ckpt"), out)
+    assert sorted((r.window_start.hour, r.failures) for r in got.collect()) == [(i, 1) for i in range(6)]
+    # One micro-batch with the files, one that only moves the watermark.
+    assert len([d for d in os.listdir(f"{out}/updates") if d.startswith("batch_id=")]) <= 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
