@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.merge import best_versions
 from ledgerlake.plans.staged import FEED_COLUMNS, FEED_FILE_SCHEMA
 from ledgerlake.sources.files import STAGED_CSV, decoded_path
+from ledgerlake.streaming.micro_batches import in_batches
 from ledgerlake.streaming.versioned_table import ChangeLogTable
 
 
 def feed_file_stream(spark: SparkSession, watch_dir: str, max_files_per_trigger: int | None = None
                      ) -> DataFrame:
     reader = spark.readStream.schema(FEED_FILE_SCHEMA).option("header", "true").options(**STAGED_CSV)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (reader.csv(watch_dir)
+    return (in_batches(reader, max_files_per_trigger).csv(watch_dir)
             .withColumn("file_name", F.element_at(F.split(decoded_path(F.col("_metadata.file_path")), "/"), -1)))
 
 
