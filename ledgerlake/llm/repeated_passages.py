@@ -45,10 +45,12 @@ from ledgerlake.llm.common import documents, in_python
 from ledgerlake.session import ship_package, workspace
 
 LENGTH = 50
-PIECE = 10
+PIECE = 16
 # A string around a piece has half of its other bytes, or more, on one side.
 SIDE = (LENGTH - PIECE) // 2
-BATCH_BYTES = 1_500_000
+BATCH_BYTES = 1_000_000
+# So many batches are packed together: the more buckets there are, the less one batch has for each.
+PACK_BATCHES = 8
 BUCKET_BYTES = 4_000_000
 BASE = 0x9E3779B97F4A7C15
 PLACES = "doc_id long, text_hash long, start long, end long"
@@ -152,7 +154,8 @@ def unpack_numbers(raw: bytes, columns: int) -> np.ndarray:
 def deal(docs: DataFrame, buckets: int, crowd_rows: int = CROWD_ROWS) -> DataFrame:
     """Hashes of the stretches of ``docs`` (doc_id, text_hash, text), packed by bucket;
     the bucket SETTLED has places settled in the batch, CROWDED has places to compare."""
-    def send(ids: list, hashes: list, texts: list, rolling: Rolling, pack) -> pd.DataFrame:
+    def find(ids: list, hashes: list, texts: list, rolling: Rolling) -> tuple[pd.DataFrame, list[np.ndarray]]:
+        """Places settled in one batch, and the facts on its other stretches."""
         order = sorted(range(len(ids)), key=ids.__getitem__)
         ids, hashes = np.array(ids, np.int64)[order], np.array(hashes, np.int64)[order]
         texts = [texts[k] for k in order]
@@ -175,11 +178,8 @@ def deal(docs: DataFrame, buckets: int, crowd_rows: int = CROWD_ROWS) -> DataFra
             equal[which] = np.logical_and.reduceat(here == there, cuts)
         begin = first - (ends - [len(t) for t in texts])[text]
         settled = places(ids[text][equal], hashes[text][equal], begin[equal], (begin + size)[equal])
-        rows = [(SETTLED, pack.compress(pack_numbers([settled[c] for c in settled])))] if len(settled) else []
         left = np.flatnonzero(~equal)
         bucket = (piece[left] >> np.uint64(8)) % np.uint64(buckets)
-        order = np.argsort(bucket, kind="stable")
-        left, bucket = left[order], bucket[order]
         first, size, at, text = first[left], size[left], at[left], text[left]
 
         def side(start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -190,15 +190,24 @@ def deal(docs: DataFrame, buckets: int, crowd_rows: int = CROWD_ROWS) -> DataFra
 
         # The size of a stretch is below 256.
         part_of = (piece[left] >> np.uint64(48)) % np.uint64(PARTS)
-        facts = [ids[text], hashes[text], begin[left], size | part_of.astype(np.int64) << 8, same[left] >> np.uint64(40),
-                 side(at - SIDE, at + PIECE), side(at, at + PIECE + SIDE)]
-        cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=bucket[:1] + np.uint64(1))), len(left))
+        return settled, [bucket.astype(np.int32), ids[text], hashes[text], begin[left],
+                         (size | part_of.astype(np.int64) << 8).astype(np.int32),
+                         (same[left] >> np.uint64(16)).astype(np.int64), side(at - SIDE, at + PIECE).astype(np.int32),
+                         side(at, at + PIECE + SIDE).astype(np.int32)]
+
+    def send(found: list[tuple[pd.DataFrame, list[np.ndarray]]], pack) -> pd.DataFrame:
+        settled = pd.concat([places for places, _ in found])
+        rows = [(SETTLED, pack.compress(pack_numbers([settled[c] for c in settled])))] if len(settled) else []
+        bucket, *facts = (np.concatenate(fact) for fact in zip(*(facts for _, facts in found)))
+        order = np.argsort(bucket, kind="stable")
+        bucket, facts = bucket[order], [fact[order] for fact in facts]
+        cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
         for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             part = [fact[low:high] for fact in facts]
-            if high - low > CROWD * len(left) / buckets + crowd_rows:
+            if high - low > CROWD * len(bucket) / buckets + crowd_rows:
                 # The bucket learns from an empty entry that others are not there.
                 rows.append((int(bucket[low]), b""))
-                owner = bucket[low].astype(np.int64) * PARTS + (part[3] >> 8)
+                owner = int(bucket[low]) * PARTS + (part[3] >> 8).astype(np.int64)
                 rows.append((CROWDED, pack.compress(pack_numbers([*part[:3], part[2] + (part[3] & 255), owner]))))
                 continue
             part[0] = np.diff(part[0], prepend=0)
@@ -207,7 +216,7 @@ def deal(docs: DataFrame, buckets: int, crowd_rows: int = CROWD_ROWS) -> DataFra
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rolling, pack = Rolling(2 * BATCH_BYTES), zstandard.ZstdCompressor(level=3)
-        ids, hashes, texts, size = [], [], [], 0
+        ids, hashes, texts, size, found = [], [], [], 0, []
         for batch in batches:
             for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"]):
                 raw = text.encode("utf-8", "surrogatepass")
@@ -216,10 +225,15 @@ def deal(docs: DataFrame, buckets: int, crowd_rows: int = CROWD_ROWS) -> DataFra
                 texts.append(raw)
                 size += len(raw)
                 if size >= BATCH_BYTES:
-                    yield send(ids, hashes, texts, rolling, pack)
+                    found.append(find(ids, hashes, texts, rolling))
                     ids, hashes, texts, size = [], [], [], 0
+                    if len(found) == PACK_BATCHES:
+                        yield send(found, pack)
+                        found = []
         if ids:
-            yield send(ids, hashes, texts, rolling, pack)
+            found.append(find(ids, hashes, texts, rolling))
+        if found:
+            yield send(found, pack)
 
     return in_python(docs.select("doc_id", "text_hash", "text"), run, "bucket long, packed binary")
 
@@ -234,11 +248,12 @@ def match(packed: list[bytes]) -> tuple[pd.DataFrame, pd.DataFrame]:
         parts.append(part)
     ids, hashes, start, size, whole, before, behind = np.concatenate(parts, axis=1)
     part, size = size >> 8, size & 255
-    # Equal stretches agree in all three hashes and their size: 79 bits.
-    key, more = whole << 24 | before, behind << 8 | np.minimum(size, 255)
-    order = np.lexsort((ids, more, key))
+    # Equal stretches agree in all three hashes and their size.  Near copies share the bytes
+    # at both sides, so that the 48 bits of the whole stretch alone must tell them apart.
+    more = behind << 32 | before << 8 | size
+    order = np.lexsort((ids, more, whole))
     head = np.ones(len(order), bool)
-    head[1:] = (key[order][1:] != key[order][:-1]) | (more[order][1:] != more[order][:-1])
+    head[1:] = (whole[order][1:] != whole[order][:-1]) | (more[order][1:] != more[order][:-1])
     lead = np.empty(len(order), np.int64)
     lead[order] = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
     gone = ids > ids[lead]
@@ -315,9 +330,13 @@ def settle_crowded(stretched: DataFrame) -> DataFrame:
     folder = workspace(stretched.sparkSession, "repeated_passages") + "/strings"
     in_python(stretched, settle_batches, STRINGS).write.parquet(folder, compression="zstd")
     strings = stretched.sparkSession.read.parquet(folder)
+    # Two hashes of a string, 128 bits, are sent in its place.
+    hashed = strings.where(F.col("string").isNotNull()).select(
+        "doc_id", "text_hash", "start", F.xxhash64("string").alias("one"), F.xxhash64(F.lit(1), "string").alias("two"))
     # A batch sends each string once for each of its first documents, however many have it.
-    least = strings.where(F.col("string").isNotNull()).groupBy("string").agg(F.min("doc_id").alias("least"))
-    later = strings.join(least, "string").where(F.col("doc_id") > F.col("least")).drop("string", "least")
+    least = (hashed.groupBy("one", "two").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last"))
+                   .where("last > least").drop("last"))
+    later = hashed.join(least, ["one", "two"]).where(F.col("doc_id") > F.col("least")).drop("one", "two", "least")
     return (strings.where(F.col("string").isNull()).drop("string").unionByName(later)
                    .withColumn("end", F.col("start") + LENGTH).select("doc_id", "text_hash", "start", "end"))
 
@@ -395,16 +414,22 @@ def repeated_places(docs: DataFrame, key: Column, crowd_rows: int = CROWD_ROWS,
     open_places = matches.where(F.col("bucket") != SETTLED)
     parts = open_places.groupBy("bucket").agg(F.sum(F.col("end") - F.col("start")).alias("bytes"))
     whole, room = F.floor(F.col("bucket") / PARTS), F.lit(group_bytes)
-    crowded = parts.where(F.col("bytes") > room).select("bucket")
     groups = (parts.where(F.col("bytes") <= room).groupBy(whole.alias("whole"))
                    .agg(F.least(F.ceil(F.sum("bytes") / F.greatest(room, F.lit(1))), F.lit(PARTS)).alias("groups")))
-    small = (open_places.join(crowded, "bucket", "left_anti").withColumn("whole", whole).join(groups, "whole")
-                        .withColumn("bucket", F.col("whole") * PARTS + F.col("bucket") % F.col("groups")))
+    # Crowded parts get negative numbers.
+    dealt = parts.withColumn("whole", whole).join(groups, "whole", "left").select("bucket", F.when(
+        F.col("bytes") > room, -1 - F.col("bucket")).otherwise(F.col("whole") * PARTS + F.col("bucket") % F.col("groups"))
+        .alias("to"))
+    fetched = fetch(long, open_places.join(dealt, "bucket").drop("bucket").withColumnRenamed("to", "bucket"))
+    crowded = not parts.where(F.col("bytes") > room).isEmpty()
+    if crowded:
+        # The texts are sent once for both kinds.
+        folder = workspace(spark, "repeated_passages") + "/stretches"
+        fetched.write.parquet(folder, compression="none")
+        fetched = spark.read.parquet(folder)
     found = matches.where(F.col("bucket") == SETTLED).drop("bucket").unionByName(
-        fetch(long, small).groupBy("bucket").applyInPandas(settle, PLACES))
-    if crowded.isEmpty():
-        return found
-    return found.unionByName(settle_crowded(fetch(long, open_places.join(crowded, "bucket", "left_semi"))))
+        fetched.where("bucket >= 0").groupBy("bucket").applyInPandas(settle, PLACES))
+    return found.unionByName(settle_crowded(fetched.where("bucket < 0"))) if crowded else found
 
 
 def text_key(docs: DataFrame) -> Column:

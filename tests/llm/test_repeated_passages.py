@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 import zstandard
 
 from ledgerlake.llm import repeated_passages
-from ledgerlake.llm.repeated_passages import CROWD_ROWS, GROUP_BYTES, LENGTH, pack_places
+from ledgerlake.llm.repeated_passages import (CROWD_ROWS, GROUP_BYTES, LENGTH, deal, match, pack_numbers,
+                                              pack_places)
 
 
 def made_up_texts():
@@ -70,3 +72,19 @@ def test_a_crowded_string_leaves_each_pack_once():
     packed = pack_places([(i, 0, 0, text) for i in range(400)], zstandard.ZstdCompressor())
     strings = next(repeated_passages.settle_batches(iter([pd.DataFrame({"packed": [packed]})])))
     assert strings["string"].notna().sum() == len(text) - LENGTH + 1
+
+
+def test_near_copies_are_told_apart_by_the_whole_stretch():
+    # Two stretches with equal bytes at both sides; their hashes differ in one high bit.
+    facts = [[1, 1], [0, 0], [0, 0], [60, 60], [1, 1 | 1 << 40], [7, 7], [9, 9]]
+    packed = zstandard.ZstdCompressor().compress(pack_numbers([np.array(fact, np.int64) for fact in facts]))
+    settled, wanted = match([packed])
+    assert len(settled) == 0 and list(wanted["doc_id"]) == [1, 2]
+
+
+def test_batches_are_packed_together(spark):
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz ", np.uint8)
+    made_up = [letters[np.random.default_rng(k).integers(0, len(letters), 1_600_000)].tobytes().decode() for k in range(3)]
+    docs = spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string").coalesce(1)
+    dealt = deal(docs.selectExpr("doc_id", "0L as text_hash", "text"), 2).where("bucket >= 0")
+    assert sorted(r.bucket for r in dealt.collect()) == [0, 1]
